@@ -157,10 +157,6 @@ def nearest_sites(readings: DataFrame, sites: DataFrame, k: int = 1, keys=READIN
         empty = site_pairs(points.limit(0), sites, radii[0], keys, 0, site_cols)
         return empty.select(*keys, F.lit(1).alias("rank"), *site_cols, "distance_m").select(*schema_cols)
     need = min(k, n_sites)
-    if n_sites * len(_OFFSETS) <= BROADCAST_SITE_COPIES:
-        # a broadcast site table makes the global round cheap for the few
-        # readings the first round leaves, so skip the intermediate radii
-        radii = (radii[0], radii[-1])
     remaining = points
     parts = []
     for i, radius in enumerate(radii):
