@@ -1,11 +1,10 @@
 """H3 cell functions as Spark column expressions.
 
-``with_cell_ids`` assigns every point its H3 cell using only built-in Spark
-expressions (trigonometry, integer arithmetic and literal lookup arrays), so the
-per-reading work stays inside whole-stage code generation with no Python
-worker.  The computation is split into a chain of ``select`` stages: each stage
-refers to the previous one's columns by name, which keeps the expression trees
-small (one nested expression would grow exponentially with the resolution).
+``with_cell_ids`` assigns every point its H3 cell with a vectorised numpy
+encoder over Arrow batches.  ``with_cell_ids_jvm`` computes the same ids with
+built-in Spark expressions only (trigonometry, integer arithmetic and literal
+lookup arrays), split into a chain of ``select`` stages that each refer to the
+previous stage's columns by name, which keeps the expression trees small.
 
 Cell outlines are needed once per distinct cell rather than per reading; they
 run as an Arrow-batched pandas UDF over the numpy geometry in
@@ -17,6 +16,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,45 +51,8 @@ def _round_div7(x: str) -> str:
     return f"floor((({x}) * 2 + 7) / 14)"
 
 
-def _ccw_n():
-    table = []
-    for n in range(6):
-        row = list(range(7))
-        for _ in range(n):
-            row = [I.DIGIT_CCW[d] for d in row]
-        table.extend(row)
-    return table
-
-
-# digit after n ccw turns, at index 7 * n + digit
-_CCW_N = _ccw_n()
-
-
-def _pentagon_net_turns():
-    """Net ccw turns of a pentagon base cell's digits, by (cw face, turns, leading digit).
-
-    Pentagon base cells have no K-axis sub-sequence.  A leading K digit is
-    first turned away (clockwise on the cell's clockwise-offset faces), then
-    each of the ``turns`` ccw turns that lands on a leading K turns once more.
-    Every turn applies to all digits alike, so the result is one net turn that
-    depends only on the leading non-zero digit.
-    """
-    table = []
-    for cw in (0, 1):
-        for turns in range(6):
-            for lead in range(7):
-                net, d = 0, lead
-                if d == 1:
-                    net, d = (-1, I.DIGIT_CW[d]) if cw else (1, I.DIGIT_CCW[d])
-                for _ in range(turns):
-                    d, net = I.DIGIT_CCW[d], net + 1
-                    if d == 1:
-                        d, net = I.DIGIT_CCW[d], net + 1
-                table.append(net % 6)
-    return table
-
-
-_PENTAGON_NET_TURNS = _pentagon_net_turns()
+_CCW_N = I.CCW_N
+_PENTAGON_NET_TURNS = I.PENTAGON_NET_TURNS
 _IS_PENTAGON = [b in I.PENTAGONS for b in range(I.NUM_BASE_CELLS)]
 _CW_FACE_1 = [I.PENTAGON_CW_OFFSET_FACES.get(b, (-1, -1))[0] for b in range(I.NUM_BASE_CELLS)]
 _CW_FACE_2 = [I.PENTAGON_CW_OFFSET_FACES.get(b, (-1, -1))[1] for b in range(I.NUM_BASE_CELLS)]
@@ -99,15 +62,19 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def with_cell_ids(
+def with_cell_ids_jvm(
     df: DataFrame,
     lat: str = "latitude",
     lng: str = "longitude",
     out: str = "h3_index",
     resolution: int = DEFAULT_RESOLUTION,
 ) -> DataFrame:
-    """Add the 64-bit H3 id of the cell containing (lat, lng) in degrees.
+    """Add the 64-bit H3 id of the cell containing (lat, lng) in degrees, using
+    built-in expressions only (no Python worker).
 
+    Gives the same ids as :func:`with_cell_ids`.  The generated code is large,
+    so each executor JVM pays a JIT warm-up that makes it slower than the
+    Arrow path on CPython executors; it suits clusters without Python workers.
     Points that are NULL, not finite or off the globe get NULL.  Each stage is
     one ``selectExpr`` that keeps the input columns plus only the working
     columns still needed, so the plan stays narrow enough for whole-stage code
@@ -225,6 +192,31 @@ def with_cell_ids(
     return s.selectExpr(*keep, f"{packed} AS {_quote(out)}")
 
 
+def _cell_udf(resolution: int):
+    def cells(lat: pd.Series, lng: pd.Series) -> pd.Series:
+        return I.cells_for_points(lat, lng, resolution)
+    return F.pandas_udf(cells, T.LongType())
+
+
+def with_cell_ids(
+    df: DataFrame,
+    lat: str = "latitude",
+    lng: str = "longitude",
+    out: str = "h3_index",
+    resolution: int = DEFAULT_RESOLUTION,
+) -> DataFrame:
+    """Add the 64-bit H3 id of the cell containing (lat, lng) in degrees.
+
+    Runs the vectorised numpy encoder over Arrow batches, a few microseconds per
+    point and no shuffle.  Points that are NULL, not finite or off the globe get
+    NULL.
+    """
+    if not 0 <= resolution <= I.MAX_RES:
+        raise ValueError(f"resolution must be 0-15, got {resolution}")
+    cell = _cell_udf(resolution)(F.col(lat).cast("double"), F.col(lng).cast("double"))
+    return df.withColumn(out, cell)
+
+
 def cell_id_to_hex(col) -> Column:
     """Lower-case hexadecimal text of a cell id, no prefix or leading zeros."""
     return F.lower(F.hex(F.col(col) if isinstance(col, str) else col))

@@ -371,6 +371,150 @@ def _derive_face_ijk_base_cells():
 FACE_IJK_BASE_CELL, FACE_IJK_CCW_ROT = _derive_face_ijk_base_cells()
 
 
+def _ccw_n_table():
+    table = []
+    for n in range(6):
+        row = list(range(7))
+        for _ in range(n):
+            row = [DIGIT_CCW[d] for d in row]
+        table.extend(row)
+    return table
+
+
+# digit after n ccw turns, at index 7 * n + digit
+CCW_N = _ccw_n_table()
+
+
+def _pentagon_net_turns_table():
+    """Net ccw turns of a pentagon base cell's digits, by (cw face, turns, leading digit).
+
+    Pentagon base cells have no K-axis sub-sequence.  A leading K digit is
+    first turned away (clockwise on the cell's clockwise-offset faces), then
+    each of the ``turns`` ccw turns that lands on a leading K turns once more.
+    Every turn applies to all digits alike, so the result is one net turn that
+    depends only on the leading non-zero digit.
+    """
+    table = []
+    for cw in (0, 1):
+        for turns in range(6):
+            for lead in range(7):
+                net, d = 0, lead
+                if d == 1:
+                    net, d = (-1, DIGIT_CW[d]) if cw else (1, DIGIT_CCW[d])
+                for _ in range(turns):
+                    d, net = DIGIT_CCW[d], net + 1
+                    if d == 1:
+                        d, net = DIGIT_CCW[d], net + 1
+                table.append(net % 6)
+    return table
+
+
+PENTAGON_NET_TURNS = _pentagon_net_turns_table()
+
+
+_CCW_N_ARR = np.array(CCW_N, dtype=np.int64)
+_PENTAGON_NET_TURNS_ARR = np.array(PENTAGON_NET_TURNS, dtype=np.int64)
+_IS_PENTAGON_ARR = np.array([b in PENTAGONS for b in range(NUM_BASE_CELLS)])
+_PENT_CW_FACES = np.array([PENTAGON_CW_OFFSET_FACES.get(b, (-1, -1)) for b in range(NUM_BASE_CELLS)],
+                          dtype=np.int64)
+
+
+def _spark_pmod(a, n):
+    """Positive remainder as Spark's ``pmod`` computes it for doubles."""
+    r = np.fmod(a, n)
+    return np.where(r < 0, np.fmod(r + n, n), r)
+
+
+def _round_div7(x):
+    """round(x / 7) for integer x; x / 7 never ends in exactly .5."""
+    return (x * 2 + 7) // 14
+
+
+def points_to_cells(lat_deg, lng_deg, res):
+    """H3 id (int64) of the cell holding each point, and a validity mask.
+
+    Vectorised over numpy arrays of degrees.  Points that are NaN, infinite or
+    off the globe are invalid.  Steps: nearest icosahedron face, gnomonic hex2d
+    coordinates on that face, ijk at ``res``, then one digit per level while
+    climbing to resolution 0, and finally the base cell with its rotation.
+    """
+    lat_deg = np.asarray(lat_deg, dtype=float)
+    lng_deg = np.asarray(lng_deg, dtype=float)
+    ok = np.isfinite(lat_deg) & np.isfinite(lng_deg) & (np.abs(lat_deg) <= 90)
+    lat = np.radians(np.where(ok, lat_deg, 0.0))
+    lng = np.radians(np.where(ok, lng_deg, 0.0))
+    xyz = np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)], axis=-1)
+    dots = xyz @ _FC_XYZ.T
+    face = np.argmax(dots, axis=-1)
+    cos_r = np.take_along_axis(dots, face[:, None], axis=-1)[:, 0]
+    clat, clng, axis = _FC_LAT[face], _FC_LNG[face], _AXIS[face]
+    az = np.arctan2(np.cos(lat) * np.sin(lng - clng),
+                    np.cos(clat) * np.sin(lat) - np.sin(clat) * np.cos(lat) * np.cos(lng - clng))
+    two_pi = 2 * math.pi
+    theta = _spark_pmod(axis - _spark_pmod(az, two_pi), two_pi)
+    if res % 2 == 1:
+        theta = _spark_pmod(theta - AP7_ROT_RADS, two_pi)
+    r = np.arccos(np.clip(cos_r, -1.0, 1.0))
+    scale = (1.0 / RES0_U_GNOMONIC) * SQRT7 ** res
+    centre = r < EPSILON
+    hx = np.where(centre, 0.0, np.tan(r) * scale * np.cos(theta))
+    hy = np.where(centre, 0.0, np.tan(r) * scale * np.sin(theta))
+    # hex2d -> ijk: quantise in the first sextant, then fold back
+    x2 = np.abs(hy) / (math.sqrt(3) / 2)
+    x1 = np.abs(hx) + x2 / 2
+    m1, m2 = np.floor(x1), np.floor(x2)
+    r1, r2 = x1 - m1, x2 - m2
+    qi = np.where(r1 < 0.5,
+                  np.where(r1 < 1.0 / 3, m1, m1 + ((1.0 - r1 <= r2) & (r2 < 2.0 * r1))),
+                  np.where(r1 < 2.0 / 3, m1 + ~((2.0 * r1 - 1.0 < r2) & (r2 < 1.0 - r1)), m1 + 1))
+    qj = np.where(r1 < 0.5,
+                  np.where(r1 < 1.0 / 3, m2 + (r2 >= (1.0 + r1) / 2.0), m2 + (r2 >= 1.0 - r1)),
+                  np.where(r1 < 2.0 / 3, m2 + (r2 >= 1.0 - r1), m2 + (r2 >= r1 / 2.0)))
+    qi, qj = qi.astype(np.int64), qj.astype(np.int64)
+    fi = np.where(hx < 0, qj - qi, qi)
+    ui = np.where(hy < 0, fi - qj, fi)
+    uj = np.where(hy < 0, -qj, qj)
+    i, j, k = normalize(ui, uj, np.zeros_like(ui))
+    digits = {}
+    for level in range(res, 0, -1):
+        a, b = i - k, j - k
+        if level % 2 == 1:
+            pi, pj, basis = _round_div7(a * 3 - b), _round_div7(a + b * 2), DOWN7
+        else:
+            pi, pj, basis = _round_div7(a * 2 + b), _round_div7(b * 3 - a), DOWN7R
+        pi, pj, pk = normalize(pi, pj, np.zeros_like(pi))
+        (a0, a1, a2), (b0, b1, b2), (c0, c1, c2) = basis
+        ci, cj, ck = pi * a0 + pj * b0 + pk * c0, pi * a1 + pj * b1 + pk * c1, pi * a2 + pj * b2 + pk * c2
+        di, dj, dk = normalize(i - ci, j - cj, k - ck)
+        digits[level] = di * 4 + dj * 2 + dk
+        i, j, k = pi, pj, pk
+    ok &= (i <= 2) & (j <= 2) & (k <= 2)
+    idx = np.where(ok, face * 27 + i * 9 + j * 3 + k, 0)
+    base = FACE_IJK_BASE_CELL[idx]
+    net = FACE_IJK_CCW_ROT[idx]
+    if res > 0:
+        lead = np.zeros_like(base)
+        for level in range(res, 0, -1):
+            lead = np.where(digits[level] != 0, digits[level], lead)
+        cw1, cw2 = _PENT_CW_FACES[base, 0], _PENT_CW_FACES[base, 1]
+        is_cw = ((cw1 == face) | (cw2 == face)).astype(np.int64)
+        pent_net = _PENTAGON_NET_TURNS_ARR[is_cw * 42 + net * 7 + lead]
+        net = np.where(_IS_PENTAGON_ARR[base], pent_net, net)
+    h = np.full(base.shape, (1 << 59) | (res << 52), dtype=np.int64) + base.astype(np.int64) * (1 << 45)
+    for level in range(1, res + 1):
+        h += _CCW_N_ARR[net * 7 + digits[level]] << (3 * (15 - level))
+    h += sum(7 << (3 * (15 - lv)) for lv in range(res + 1, 16))
+    return np.where(ok, h, 0), ok
+
+
+def cells_for_points(lat: pd.Series, lng: pd.Series, res: int) -> pd.Series:
+    """Nullable int64 cell ids for a batch of points in degrees."""
+    la = lat.to_numpy(dtype=float, na_value=np.nan)
+    lo = lng.to_numpy(dtype=float, na_value=np.nan)
+    h, ok = points_to_cells(la, lo, res)
+    return pd.Series(pd.array(h, dtype="Int64")).mask(~ok)
+
+
 # ---------------------------------------------------------------------------
 # Cell decoding and outlines (vectorised over numpy arrays of cell ids)
 # ---------------------------------------------------------------------------

@@ -23,14 +23,6 @@ DEFAULT_SIGNAL_RANGE = (-120.0, -60.0)
 ERROR_BANDS = (3.0, 6.0)
 
 
-def standin_predictions(cells: DataFrame, split: str | None = "holdout") -> DataFrame:
-    """A fixed, model-free prediction per cell (-78 - distance / 40), used to
-    exercise the map jobs without a trained model."""
-    rows = cells if split is None else cells.where(F.col("split") == split)
-    return rows.select(CELL, (F.lit(-78.0) - F.col("avg_distance_to_nearest_tower") / 40.0)
-                       .alias("prediction"))
-
-
 def coverage_view(features: DataFrame, labels: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every feature row with its actual signal, split and prediction where they exist."""
     return (features.select(CELL, *VIEW_FEATURES)

@@ -203,30 +203,41 @@ def tower_listing(spark: SparkSession, folder: str) -> DataFrame:
     return TB.read_sites(spark, folder).orderBy("tower_id")
 
 
-# -- coverage map (stand-in predictions on holdout cells) ----------------------
+# -- coverage map (Champion predictions on holdout cells) ----------------------
+
+def _view(jobs: SignalJobs) -> DataFrame:
+    return jobs.coverage_view_with_model()
+
 
 def coverage_view(spark: SparkSession, folder: str) -> DataFrame:
-    return _jobs(spark, folder).standin_view()
+    """Every feature row with its actual signal, split and holdout prediction."""
+    return _view(_jobs(spark, folder))
 
 
 def unscored_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return V.unscored_cells(_jobs(spark, folder).standin_view())
+    return V.unscored_cells(_view(_jobs(spark, folder)))
+
+
+def _fresh_scores(jobs: SignalJobs, view: DataFrame) -> DataFrame:
+    _, model, lookup, _ = jobs.champion()
+    todo = V.unscored_cells(view).select(C.CELL)
+    return M.score_cells(model, todo, jobs.features(), lookup).select(C.CELL, F.col("prediction").alias("score"))
 
 
 def merge_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the view's missing predictions with fresh Champion scores."""
     jobs = _jobs(spark, folder)
-    fresh = jobs.cells().select(C.CELL, (F.lit(-80.0) - F.col("avg_distance_to_nearest_tower") / 50.0)
-                                .alias("score"))
-    return V.merge_predictions(jobs.standin_view(), fresh)
+    view = _view(jobs)
+    return V.merge_predictions(view, _fresh_scores(jobs, view))
 
 
 def lookup_cells(spark: SparkSession, folder: str) -> DataFrame:
     jobs = _jobs(spark, folder)
-    return V.lookup_cells(jobs.standin_view(), parse_cell_ids(spark, folder))
+    return V.lookup_cells(_view(jobs), parse_cell_ids(spark, folder))
 
 
 def prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
-    return V.prediction_errors(_jobs(spark, folder).standin_view())
+    return V.prediction_errors(_view(_jobs(spark, folder)))
 
 
 def error_band_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,52 +245,45 @@ def error_band_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scale_signal(spark: SparkSession, folder: str) -> DataFrame:
-    return V.scale_signal(_jobs(spark, folder).standin_view())
+    return V.scale_signal(_view(_jobs(spark, folder)))
 
 
 def signal_range(spark: SparkSession, folder: str) -> DataFrame:
-    return V.signal_range(_jobs(spark, folder).standin_view())
+    return V.signal_range(_view(_jobs(spark, folder)))
 
 
 def coverage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return V.coverage_counts(_jobs(spark, folder).standin_view())
+    return V.coverage_counts(_view(_jobs(spark, folder)))
 
 
 def coverage_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return V.coverage_metrics(_jobs(spark, folder).standin_view())
+    return V.coverage_metrics(_view(_jobs(spark, folder)))
 
 
 def coverage_metrics_by_split(spark: SparkSession, folder: str) -> DataFrame:
     """Error summary per split after missing predictions are filled."""
     jobs = _jobs(spark, folder)
-    view = jobs.standin_view()
-    fresh = jobs.cells().select(C.CELL, (F.lit(-80.0) - F.col("avg_distance_to_nearest_tower") / 50.0)
-                                .alias("score"))
-    merged = V.merge_predictions(view, fresh).select(C.CELL, "predicted_rsrp")
+    view = _view(jobs)
+    merged = V.merge_predictions(view, _fresh_scores(jobs, view)).select(C.CELL, "predicted_rsrp")
     filled = view.drop("predicted_rsrp").join(merged, C.CELL, "left")
     return V.coverage_metrics(filled, by=["split"])
 
 
 def export_coverage_map(spark: SparkSession, folder: str) -> DataFrame:
     jobs = _jobs(spark, folder)
-    return V.export_coverage(jobs.standin_view(), jobs.path("coverage_map_json"))
-
-
-def _standin_scored(jobs: SignalJobs) -> DataFrame:
-    cells = jobs.cells().where(F.col("split") == "holdout")
-    return cells.select("*", (F.lit(-78.0) - F.col("avg_distance_to_nearest_tower") / 40.0).alias("prediction"))
+    return V.export_coverage(_view(jobs), jobs.path("coverage_map_json"))
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return V.regression_metrics(_standin_scored(_jobs(spark, folder))).select("n", "rmse", "mae", "r2")
+    return V.regression_metrics(_jobs(spark, folder).score_holdout_cells()).select("n", "rmse", "mae", "r2")
 
 
 def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return V.prediction_summary(_standin_scored(_jobs(spark, folder)))
+    return V.prediction_summary(_jobs(spark, folder).score_holdout_cells())
 
 
 def compare_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return V.compare_predictions(_standin_scored(_jobs(spark, folder)))
+    return V.compare_predictions(_jobs(spark, folder).score_holdout_cells())
 
 
 # -- model ----------------------------------------------------------------------
@@ -340,11 +344,8 @@ def score_holdout_sample(spark: SparkSession, folder: str, n: int = 5) -> DataFr
 def predict_remaining_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Score every cell still lacking a prediction and merge the scores in."""
     jobs = _jobs(spark, folder)
-    view = jobs.coverage_view_with_model()
-    _, model, lookup, _ = jobs.champion()
-    todo = V.unscored_cells(view).select(C.CELL)
-    fresh = M.score_cells(model, todo, jobs.features(), lookup).select(C.CELL, F.col("prediction").alias("score"))
-    merged = V.merge_predictions(view, fresh)
+    view = _view(jobs)
+    merged = V.merge_predictions(view, _fresh_scores(jobs, view))
     return (view.select(C.CELL, "actual_rsrp", "split").join(merged, C.CELL)
             .select(C.CELL, "actual_rsrp", "split", "predicted_rsrp", F.col("filled").alias("was_scored")))
 

@@ -101,7 +101,7 @@ class SignalJobs:
         return self._table("deduped_readings", lambda: R.dedupe_readings(self.clean()))
 
     def with_cells(self) -> DataFrame:
-        return with_cell_ids(self.deduped())
+        return self._table("readings_with_cells", lambda: with_cell_ids(self.deduped()))
 
     def nearest(self) -> DataFrame:
         return self._table("nearest_site", lambda: S.nearest_site(self.deduped(), self.sites()))
@@ -113,7 +113,7 @@ class SignalJobs:
         """Per-reading model inputs before roll-up."""
         def build():
             keys = R.READING_KEY
-            base = with_cell_ids(self.deduped())
+            base = self.with_cells()
             near = self.nearest()
             counts = self.tower_counts()
             hour, weekday = R.time_parts(F.col("timestamp"))
@@ -221,10 +221,6 @@ class SignalJobs:
         preds = self.score_holdout_cells().select(C.CELL, "prediction")
         return V.coverage_view(self.features(), self.labels(), preds)
 
-    def standin_view(self) -> DataFrame:
-        cells = self.cells()
-        return V.coverage_view(self.features(), self.labels(), V.standin_predictions(cells))
-
     def run_signal_jobs(self) -> DataFrame:
         """Feature build, then training with alias, then holdout scoring."""
         self.build_signal_features()

@@ -90,6 +90,23 @@ def read_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_versions")
 
 
+def read_table_stream(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    """Stream an input table with its declared schema.
+
+    A table stored as a folder of Parquet files is streamed as it is; a table
+    stored as one file is streamed from its parent folder with a file-name
+    filter, since file streams watch folders.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
+
+
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a table's rows and schema; returns a reader over the new copy."""
     df.write.mode("overwrite").parquet(path)

@@ -41,9 +41,7 @@ def stream_clean_readings(spark: SparkSession, folder: str, work: str,
                           max_files_per_trigger: int = 1) -> DataFrame:
     """Clean and collapse readings continuously; returns the clean table after
     all available uploads are processed."""
-    source = (spark.readStream.schema(T.RAW_READING_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(T.table_path(folder, "signal_points")))
+    source = T.read_table_stream(spark, folder, "signal_points", maxFilesPerTrigger=max_files_per_trigger)
     state_root = f"{work}/clean_readings"
     query = (source.writeStream
              .foreachBatch(_apply_clean_batch(state_root, f"{work}/quarantine"))
@@ -64,8 +62,7 @@ def score_request_stream(spark: SparkSession, folder: str, work: str, model, loo
     under a watermark, so deduplication state stays bounded.  Results are
     appended to a Parquet sink, exactly once per row across restarts.
     """
-    source = (spark.readStream.schema(T.REQUEST_SCHEMA)
-              .parquet(T.table_path(folder, "score_requests")))
+    source = T.read_table_stream(spark, folder, "score_requests")
     unique = (source.withWatermark("requested_at", "1 day")
               .dropDuplicates(["request_id", "position", "requested_at"]))
     parsed = unique.select("request_id", "position", "h3_hex", "requested_at",
