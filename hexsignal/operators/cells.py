@@ -94,13 +94,15 @@ def distinct_cells(cells: DataFrame, cell: str = CELL) -> DataFrame:
     return cells.agg(F.count_distinct(cell).cast("long").alias("n_cells"))
 
 
-def approx_distinct_cells(cells: DataFrame, cell: str = CELL, rsd: float = 0.002) -> DataFrame:
-    """One-pass HyperLogLog++ estimate of distinct cells; insensitive to repeats.
+def approx_distinct_cells(cells: DataFrame, cell: str = CELL, lg_k: int = 14) -> DataFrame:
+    """One-pass HyperLogLog estimate of distinct cells; insensitive to repeats.
 
-    At rsd 0.002 the sketch has 2^19 registers, so small counts are counted by
-    linear counting with negligible collision probability.
+    Uses Spark's mergeable HLL sketch with 2^14 buckets: about 0.8% relative
+    standard error, a 16 KB state per partial aggregate whatever the input size,
+    and exact coupon lists while a partition holds few distinct values.
     """
-    return cells.agg(F.approx_count_distinct(cell, rsd).cast("long").alias("n_cells_estimate"))
+    sketch = F.hll_sketch_agg(cell, lg_k)
+    return cells.agg(F.hll_sketch_estimate(sketch).cast("long").alias("n_cells_estimate"))
 
 
 def label_table(cells: DataFrame, cell: str = CELL) -> DataFrame:

@@ -106,7 +106,8 @@ def scale_signal(view: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
               .otherwise(50.0 * F.greatest(F.lit(0.0), (F.col("predicted") - F.col("lo")) / width)))
 
     def pct(c):
-        return F.least(F.lit(100.0), F.greatest(F.lit(0.0), (c + 120.0) / 60.0 * 100.0))
+        # greatest and least skip NULLs, so a missing value is kept NULL explicitly
+        return F.when(c.isNotNull(), F.least(F.lit(100.0), F.greatest(F.lit(0.0), (c + 120.0) / 60.0 * 100.0)))
 
     return shown.select(CELL, scaled.alias("scaled"), height.alias("height"),
                         pct(F.col("actual")).alias("actual_pct"),
