@@ -83,6 +83,21 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") ->
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
+POSITION = ["latitude", "longitude"]
+
+
+def positions(readings: DataFrame) -> DataFrame:
+    """Distinct reading positions.  Tower searches depend on position alone, and
+    many readings can share one (a parked device), so searching positions and
+    joining back keeps a hot position to one search; the distinct aggregates
+    map-side before its shuffle."""
+    return readings.select(*POSITION).distinct()
+
+
+def _with_position(readings: DataFrame, keys) -> DataFrame:
+    return readings.select(*keys, *[c for c in POSITION if c not in keys])
+
+
 def site_count(sites: DataFrame) -> int:
     """Number of sites with a usable position (an action on the small table)."""
     return usable_sites(sites).count()
@@ -129,15 +144,17 @@ def site_pairs(points: DataFrame, sites: DataFrame, radius_m: float, keys=READIN
 def reading_sites_in_range(readings: DataFrame, sites: DataFrame,
                            radius_m: float = DEFAULT_RADIUS_M, keys=READING_KEY) -> DataFrame:
     """One row per (reading, tower) within radius_m: the reading key, tower_id, distance_m."""
-    return site_pairs(readings.select(*keys), sites, radius_m, keys).select(*keys, "tower_id", "distance_m")
+    pairs = site_pairs(positions(readings), sites, radius_m, POSITION)
+    return (join_on_keys(_with_position(readings, keys), pairs, POSITION)
+            .select(*keys, "tower_id", "distance_m"))
 
 
 def sites_within_radius(readings: DataFrame, sites: DataFrame,
                         radius_m: float = DEFAULT_RADIUS_M, keys=READING_KEY) -> DataFrame:
     """Towers within radius_m of each reading, 0 when none."""
-    counts = (site_pairs(readings.select(*keys), sites, radius_m, keys)
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("tower_count_within_500m")))
-    return (join_on_keys(readings.select(*keys), counts, keys, "left")
+    counts = (site_pairs(positions(readings), sites, radius_m, POSITION)
+              .groupBy(*POSITION).agg(F.count(F.lit(1)).alias("tower_count_within_500m")))
+    return (join_on_keys(_with_position(readings, keys), counts, POSITION, "left")
             .select(*keys, F.coalesce("tower_count_within_500m", F.lit(0)).cast("long")
                     .alias("tower_count_within_500m")))
 
@@ -146,41 +163,46 @@ def nearest_sites(readings: DataFrame, sites: DataFrame, k: int = 1, keys=READIN
                   site_cols=("tower_id",), radii=SEARCH_RADII_M) -> DataFrame:
     """The k nearest sites of each reading, ranked 1..k by distance then tower_id.
 
-    No distance cap.  Each round keeps the readings that have at least
-    min(k, number of sites) sites within its radius, which makes their k
-    nearest final; the rest go on to the next, larger radius.
+    No distance cap.  The search runs over distinct positions.  Each round
+    keeps the positions that have at least min(k, number of sites) sites
+    within its radius, which makes their k nearest final; the rest go on to
+    the next, larger radius.  Results are joined back to the readings.
     """
     n_sites = site_count(sites)
-    points = readings.select(*keys)
+    points = positions(readings)
+    pos_cols = [*POSITION, "rank", *site_cols, "distance_m"]
     schema_cols = [*keys, "rank", *site_cols, "distance_m"]
     if n_sites == 0:
-        empty = site_pairs(points.limit(0), sites, radii[0], keys, 0, site_cols)
-        return empty.select(*keys, F.lit(1).alias("rank"), *site_cols, "distance_m").select(*schema_cols)
+        empty = site_pairs(points.limit(0), sites, radii[0], POSITION, 0, site_cols)
+        empty = empty.select(*POSITION, F.lit(1).alias("rank"), *site_cols, "distance_m")
+        return join_on_keys(_with_position(readings, keys), empty, POSITION).select(*schema_cols)
     need = min(k, n_sites)
     remaining = points
     parts = []
     for i, radius in enumerate(radii):
         last = i == len(radii) - 1
-        pairs = site_pairs(remaining, sites, radius, keys, n_sites, site_cols)
-        order = Window.partitionBy(*keys).orderBy("distance_m", "tower_id")
-        whole = Window.partitionBy(*keys)
+        pairs = site_pairs(remaining, sites, radius, POSITION, n_sites, site_cols)
+        order = Window.partitionBy(*POSITION).orderBy("distance_m", "tower_id")
+        whole = Window.partitionBy(*POSITION)
         ranked = (pairs.select("*", F.row_number().over(order).alias("rank"),
                                F.count(F.lit(1)).over(whole).alias("__n"))
                   .where(F.col("rank") <= k))
         done = ranked if last else ranked.where(F.col("__n") >= need)
-        done = done.select(*schema_cols)
+        done = done.select(*pos_cols)
         if not last:
             done = done.persist(StorageLevel.MEMORY_AND_DISK)
         parts.append(done)
         if last:
             break
-        remaining = join_on_keys(remaining, done.where(F.col("rank") == 1).select(*keys), keys, "left_anti")
+        remaining = join_on_keys(remaining, done.where(F.col("rank") == 1).select(*POSITION), POSITION,
+                                 "left_anti")
         if remaining.isEmpty():
             break
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.withColumn("rank", F.col("rank").cast("int"))
+    return (join_on_keys(_with_position(readings, keys), out, POSITION)
+            .select(*keys, F.col("rank").cast("int").alias("rank"), *site_cols, "distance_m"))
 
 
 def nearest_site(readings: DataFrame, sites: DataFrame, keys=READING_KEY) -> DataFrame:
