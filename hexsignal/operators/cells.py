@@ -4,6 +4,8 @@ category codes, count cells, and build the label table with its splits.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,19 +128,61 @@ def validation_split(train_labels: DataFrame, cell: str = CELL) -> DataFrame:
     return train_labels.select(cell, LABEL, assign_part(F.col(cell)).alias("part"))
 
 
+def exact_quantiles(values: DataFrame, column: str, qs) -> list:
+    """Exact interpolated quantiles (position q(n - 1)) of a column, computed
+    without gathering the values anywhere.
+
+    The values are range-partitioned and sorted, and the sorted copy is
+    checkpointed so row positions are stable.  Per-partition counts (one row
+    per partition) give each partition's first rank; only the rows at the
+    needed ranks are fetched.  Returns one value per q, None with no values.
+    """
+    v = values.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("v"))
+    ordered = (v.repartitionByRange("v").sortWithinPartitions("v")
+               .select("v", F.spark_partition_id().alias("p"),
+                       F.monotonically_increasing_id().alias("row_id"))
+               .checkpoint())
+    counts = sorted((r["p"], r["n"]) for r in ordered.groupBy("p").agg(F.count(F.lit(1)).alias("n")).collect())
+    n = sum(c for _, c in counts)
+    if n == 0:
+        return [None] * len(qs)
+    starts, first = [], 0
+    for p, c in counts:
+        starts.append((first, p, c))
+        first += c
+
+    def row_id(rank):
+        for start, p, c in starts:
+            if start <= rank < start + c:
+                return (p << 33) + (rank - start)
+        raise ValueError(rank)
+    plan = []
+    for q in qs:
+        pos = (n - 1) * q
+        lo, hi = math.floor(pos), math.ceil(pos)
+        plan.append((pos, lo, hi))
+    wanted = sorted({row_id(r) for _, lo, hi in plan for r in (lo, hi)})
+    found = {r["row_id"]: r["v"] for r in ordered.where(F.col("row_id").isin(wanted)).collect()}
+    out = []
+    for pos, lo, hi in plan:
+        a, b = found[row_id(lo)], found[row_id(hi)]
+        out.append(a if lo == hi else (hi - pos) * a + (pos - lo) * b)
+    return out
+
+
 def describe_label(labels: DataFrame, label: str = LABEL) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles, max.
 
-    Quartiles use Spark's exact ``percentile`` (position q(n - 1), linear
-    interpolation); NULL labels are ignored.
+    Quartiles are exact, at position q(n - 1) with linear interpolation, from
+    :func:`exact_quantiles`; NULL labels are ignored.
     """
     v = F.col(label)
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    p25, p50, p75 = exact_quantiles(labels, label, (0.25, 0.5, 0.75))
+    q = [F.lit(x).cast("double") for x in (p25, p50, p75)]
     return labels.agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), q.alias("q"), F.max(v).alias("max"),
-    ).select("count", "mean", "std", "min", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-             F.col("q")[2].alias("p75"), "max")
+        F.min(v).alias("min"), q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"), F.max(v).alias("max"),
+    )
 
 
 APPROX_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)

@@ -97,3 +97,19 @@ def test_changes_rebuild_the_new_snapshot(spark):
     assert kinds == {2: "update", 3: "delete", 4: "insert"}
     rebuilt = apply_changes(old, changes)
     assert sorted(rebuilt.collect()) == sorted(new.collect())
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    vals = list(rng.normal(-95, 8, 5003)) + [-95.0] * 400 + [None] * 7  # repeats and NULLs
+    df = spark.createDataFrame([(float(x) if x is not None else None,) for x in vals], "avg_rsrp double")
+    got = C.exact_quantiles(df.repartition(5), "avg_rsrp", (0.0, 0.25, 0.5, 0.75, 1.0))
+    want = np.quantile(np.array([x for x in vals if x is not None]), [0.0, 0.25, 0.5, 0.75, 1.0])
+    assert all(abs(g - w) < 1e-9 for g, w in zip(got, want))
+    spark_pct = df.agg(F.percentile("avg_rsrp", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))).first()[0]
+    assert all(abs(g - w) < 1e-12 for g, w in zip(got[1:4], spark_pct))
+    row = C.describe_label(df).first()
+    assert row["count"] == 5403 and abs(row["p50"] - want[2]) < 1e-9
+    assert C.exact_quantiles(df.where(F.lit(False)), "avg_rsrp", (0.5,)) == [None]
