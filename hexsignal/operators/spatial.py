@@ -195,7 +195,7 @@ def nearest_sites(readings: DataFrame, sites: DataFrame, k: int = 1, keys=READIN
         if last:
             break
         remaining = join_on_keys(remaining, done.where(F.col("rank") == 1).select(*POSITION), POSITION,
-                                 "left_anti")
+                                 "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         if remaining.isEmpty():
             break
     out = parts[0]
