@@ -16,23 +16,41 @@ from hexsignal.operators import readings as R
 from hexsignal.sources import tables as T
 
 
+STATE_BUCKETS = 64
+
+
+def _bucket() -> "F.Column":
+    return F.pmod(F.hash(*[F.col(k) for k in R.READING_KEY]), F.lit(STATE_BUCKETS))
+
+
 def _apply_clean_batch(state_root: str, quarantine_root: str):
     """foreachBatch upsert: merge the batch's survivors into the clean table.
 
-    The new table is the survivor per key over (current table + batch), written
-    as a complete new version and then switched to; the version records the
-    batch id so a replayed batch after a restart is skipped.
+    The clean table is partitioned into key-hash buckets.  A batch reads only
+    the buckets its keys fall in, keeps the survivor per key over (those rows +
+    the batch), and overwrites just those buckets.  The merge is idempotent, so
+    a batch replayed after a failure gives the same table; a marker per batch
+    id skips batches already applied.
     """
+    table = f"{state_root}/table"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marker = f"{state_root}/_batches/{batch_id}"
         if T.path_exists(spark, marker):
             return
         R.rejected_readings(batch).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-        fresh = R.clean_readings(batch)
-        current = T.read_current(spark, state_root)
-        merged = fresh if current is None else current.unionByName(fresh)
-        T.publish_version(R.dedupe_readings(merged), state_root)
+        fresh = R.dedupe_readings(R.clean_readings(batch)).withColumn("bucket", _bucket()).checkpoint()
+        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
+        if touched:
+            merged = fresh
+            if T.path_exists(spark, table):
+                current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
+                merged = current.unionByName(fresh)
+            # checkpointed so the buckets being replaced are not read while written
+            out = R.dedupe_readings(merged.drop("bucket")).withColumn("bucket", _bucket()).checkpoint()
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(table))
         spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(marker)
     return apply
 
@@ -48,10 +66,10 @@ def stream_clean_readings(spark: SparkSession, folder: str, work: str,
              .option("checkpointLocation", f"{work}/checkpoints/clean_readings")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    out = T.read_current(spark, state_root)
-    if out is None:
+    table = f"{state_root}/table"
+    if not T.path_exists(spark, table):
         return R.dedupe_readings(R.clean_readings(spark.createDataFrame([], T.RAW_READING_SCHEMA)))
-    return out
+    return spark.read.parquet(table).select(*R.CLEAN_COLUMNS)
 
 
 def score_request_stream(spark: SparkSession, folder: str, work: str, model, lookup: M.FeatureLookup,

@@ -49,3 +49,19 @@ def test_snapshot_sync_rebuilds_new_features(spark, small_folder):
     changes = Q.sync_feature_changes(spark, small_folder)
     assert set(r[0] for r in changes.select("change").distinct().collect()) <= {"insert", "update", "delete"}
     assert changes.select(C.CELL).distinct().count() == changes.count()
+
+
+def test_stream_in_many_batches_with_restart(spark, small_folder, tmp_path):
+    from hexsignal.operators import readings as R
+    from hexsignal.streaming import jobs as STREAM
+
+    raw = TB.read_raw_readings(spark, small_folder)
+    src = tmp_path / "in"
+    raw.repartitionByRange(4, "ED_UPLOADED_AT").write.parquet(str(src / "signal_points.parquet"))
+    state = str(tmp_path / "state")
+    out = STREAM.stream_clean_readings(spark, str(src), state, max_files_per_trigger=1)
+    batch = R.dedupe_readings(R.clean_readings(raw))
+    assert out.count() == batch.count()
+    assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
+    again = STREAM.stream_clean_readings(spark, str(src), state, max_files_per_trigger=1)
+    assert again.count() == batch.count()
