@@ -19,12 +19,10 @@ id stays; rows that repeat a document id with equal text share one verdict.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hexsignal.llm.shared import use_checkpoint_folder
+from hexsignal.llm.shared import written
 
 
 def normalised(text: Column) -> Column:
@@ -80,7 +78,6 @@ def build_index(docs: DataFrame, capacity: int = 1_000_000, key_bits: int = 64)
     Columns: bucket, key, chain (place among texts of the same key), chained (whether the
     key has several), text_sha256, keep_id, group_size.
     """
-    spark = docs.sparkSession
     keyed = _keyed(docs, key_bits)
     depth, directory = _directory(keyed, capacity)
     bucket = F.element_at(F.lit(directory), (slot_of(F.col("key"), depth) + 1).cast("int")).alias("bucket")
@@ -90,7 +87,7 @@ def build_index(docs: DataFrame, capacity: int = 1_000_000, key_bits: int = 64)
     same_key = Window.partitionBy("bucket", "key")
     index = chains.select("*", F.row_number().over(same_key.orderBy("text_sha256")).alias("chain"),
                           (F.count(F.lit(1)).over(same_key) > 1).alias("chained"))
-    return _written(spark, index.repartitionByRange("bucket", "key"))
+    return written(index.repartitionByRange("bucket", "key"))
 
 
 def _keyed(docs: DataFrame, key_bits: int = 64) -> DataFrame:
@@ -101,13 +98,6 @@ def _keyed(docs: DataFrame, key_bits: int = 64) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), key.alias("key"))
 
 
-def _written(spark: SparkSession, df: DataFrame) -> DataFrame:
-    use_checkpoint_folder(spark)
-    path = f"{spark.sparkContext.getCheckpointDir()}/text-index-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def duplicate_groups(docs: DataFrame, capacity: int = 1_000_000, key_bits: int = 64) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept and the digest of its text."""
     index = build_index(docs, capacity, key_bits).select(

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexsignal.llm import (exact_dedup, fingerprints, html_text, language_id, license_scan, mixing, packing,
-                           quality)
+from hexsignal.llm import (exact_dedup, fingerprints, html_text, language_id, license_scan, mixing, ngram_join,
+                           packing, quality, substring_dedup)
 from hexsignal.llm.shared import fold_remainder
 from hexsignal.sources.tables import table_path
 
@@ -29,6 +29,12 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.duplicate_groups(_read(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that also occur elsewhere."""
+    left = substring_dedup.without_repeats(_read(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 #: A document counts as good from this score on.
 GOOD = 0.3
 
@@ -66,6 +72,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.packed(_read(spark, folder, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles."""
+    return ngram_join.near_duplicates(_read(spark, folder, "documents"), words=3, percent=90)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of each document; a third of them is held out from learning."""
     docs = _read(spark, folder, "documents")
