@@ -18,9 +18,11 @@ Defined cases: null text is empty; an empty document is the closing id alone.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +42,19 @@ _WS = r"\t-\r \x85\xa0  -     　"
 _RUN = re.compile(rf"([{_WS}]{{2,}}(?=[{_WS}][^{_WS}])|[{_WS}]{{2,}}\Z)")
 
 
-class WordTokenizer:
+#: White space other than single spaces and line feeds needs the general way of splitting.
+_RARE = re.compile(rf"[^\S \n]")
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in the vocabulary file: printable ones for themselves,
+    the others in order from U+0100 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
+
+
+class WordTokenizer(dict):
     """Byte-level BPE ids of whole texts, one dictionary lookup per repeated word.
 
     The vocabulary splits texts into words before merging bytes, and a single space
@@ -48,37 +62,51 @@ class WordTokenizer:
     line ends, and equal words always have equal ids. At most ``max_words`` are kept.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
-        from tokenizers import Tokenizer
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, max_words: int = 400_000):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as f:
+            vocabulary = json.load(f)
+        letters = _byte_letters()
+        special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
+        # In this kind of vocabulary, ids are numbered in the order of merges.
+        ranks = {bytes(map(letters.__getitem__, w)): k for w, k in vocabulary["model"]["vocab"].items() if w not in special}
+        self.coder = tiktoken.Encoding("bpe", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.special = [*special]
+        self.word_ids = self.coder.encode_ordinary
         self.max_words = max_words
-        self.ids: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(word) > 2 and word[-1] in ",." and word[-2].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = array("I", self.word_ids(word)).tobytes()
+        self[word] = ids
+        return ids
 
     def _words(self, text: str) -> list[str]:
+        if "\0" not in text and not _RARE.search(text):
+            words = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+            if len(words) - text.count("\n") == len(text.split()):     # no white space stands side by side
+                return words
         out: list[str] = []
-        for k, part in enumerate(_RUN.split(text) if _RUN.search(text) else [text]):
+        for k, part in enumerate(_RUN.split(text)):
             if k % 2:
                 out.append(part)
                 continue
             for n, line in enumerate(part.split("\n")):
-                if n:
-                    out.append("\n")
-                words = line.split(" ")
-                if words[0]:
-                    out.append(words[0])
-                out += [" " + w for w in words[1:]]
+                first, *others = line.split(" ")
+                out += ["\n"] * (n > 0) + [first] * (first != "") + [" " + w for w in others]
         return out
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self._words(t) for t in texts]
-        new = list(set().union(*split).difference(self.ids))
-        if len(self.ids) + len(new) > self.max_words:
-            self.ids.clear()
-            new = list(set().union(*split))
-        for word, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.ids[word] = np.asarray(e.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4") for words in split]
+    def encode(self, text: str) -> np.ndarray:
+        if any(x in text for x in self.special):
+            return np.array(self.coder.encode(text, allowed_special="all"), np.uint32)
+        if len(self) > self.max_words:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, self._words(text))), np.uint32)
 
 
 class SumOfSquares:
@@ -163,18 +191,15 @@ def packed(docs: DataFrame, tokenizer_file: str | None = None, size: int = 1024)
             return out
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc, ids in zip(part.column(0).to_pylist(), words.encode(texts)):
-                    ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                    full = len(ids) // size * size
-                    for start in range(0, full, size):
-                        close([(doc, start, ids[start:start + size], len(ids))])
-                    if full < len(ids):
-                        done = levels.place((doc, full, ids[full:].copy(), len(ids)), len(ids) - full)
-                        if done:
-                            close(done)
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.append(words.encode(text.as_py() or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                full = len(ids) // size * size
+                for start in range(0, full, size):
+                    close([(doc, start, ids[start:start + size], len(ids))])
+                if full < len(ids):
+                    done = levels.place((doc, full, ids[full:].copy(), len(ids)), len(ids) - full)
+                    if done:
+                        close(done)
             yield flush()
         for window in _cut(levels.rest(), size):
             close(window)
