@@ -8,13 +8,13 @@ can matter:
   follows from their sizes. With the columns dealt into more than ``most`` blocks, such sets
   agree entirely on some block. So only pairs that share a whole block are looked at, and a
   shingle, line or passage that is common to very many documents makes no pairs by itself.
-* For the pairs left, overlaps are accumulated over all columns and held against the
-  threshold in whole numbers.
+* For the pairs left, overlaps are accumulated over all columns, one block of them after
+  another, and held against the threshold.
 
-Equal sets count as one. Within a group that shares a block, each set is first compared to
-one member, another one for each block, which joins large groups of near copies without
-taking all their pairs. Then exactly the pairs that this left in different components are
-compared. So no link between different components is missed.
+Equal sets count as one. First each set is compared to those with which it shares most
+blocks, which joins large groups of near copies without taking all their pairs. Then the
+groups that this left in different components are multiplied whole, in chunks of bounded
+size. So no link between different components is missed.
 
 Defined cases: null text counts as empty; a document without words is linked with nothing;
 one with fewer words than a shingle has its whole sequence as its only shingle; rows that
@@ -26,9 +26,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexsignal.llm.components import components
@@ -36,8 +35,8 @@ from hexsignal.llm.shared import stored
 
 #: Blocks of columns beyond those that the bound asks for: up to so many may be empty in both sets.
 SPARE = 2
-#: How many candidates a set is compared to before the first components are known.
-FIRST = 3
+#: Sets of a group that are multiplied at once, and shingles per step of the product.
+CHUNK, COLUMNS = 500, 2048
 
 _U = np.uint64
 _BYTE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64)
@@ -98,15 +97,32 @@ def block_hashes(s: np.ndarray, percent: int, limits: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _overlaps(a: list[bytes], b: list[bytes]) -> np.ndarray:
-    """Shingles in common and in all, for pairs of sets."""
-    out = np.zeros((len(a), 2), np.int64)
-    for k, (x, y) in enumerate(zip(a, b)):
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        both = np.sort(np.concatenate([x, y]), kind="stable")
-        common = int((both[1:] == both[:-1]).sum())
-        out[k] = common, len(x) + len(y) - common
-    return out
+def _spanning_links(keys: list[int], roots: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple]:
+    """Links that join the sets of a group across components: enough to connect whatever is linked.
+
+    The group's incidence matrix is multiplied by its transpose, ``COLUMNS`` shingles at a time.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = times > 1
+    owner, column = owner[often[column]], (often.cumsum() - 1)[column[often[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(often.sum()), COLUMNS):
+        at = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        block = np.zeros((len(sets), COLUMNS), np.float32)
+        block[owner[at], column[at] - first] = 1
+        common += block @ block.T
+    linked = 100 * common.astype(np.float64) >= percent * (sizes[:, None] + sizes - common)
+    label = np.unique(roots, return_inverse=True)[1]
+    for k in range(len(sets)):
+        others, first = np.unique(np.where(linked[k], label, label[k]), return_index=True)
+        for other, j in zip(others.tolist(), first.tolist()):
+            if other != label[k]:
+                yield keys[k], keys[j]
+        label[np.isin(label, others)] = label[k]
 
 
 def _key(s: np.ndarray) -> int:
@@ -163,20 +179,26 @@ def _sets_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) ->
     return texts.select("doc_id", "text").mapInArrow(run, "set_key long, hashes binary").dropDuplicates(["set_key"])
 
 
-def _linked(pairs: DataFrame, hashes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) of sets whose overlap reaches the threshold."""
-    @F.pandas_udf("boolean")
-    def reached(a: pd.Series, b: pd.Series) -> pd.Series:
-        n = _overlaps(a.tolist(), b.tolist())
-        return pd.Series(100 * n[:, 0] >= percent * n[:, 1])
+def _links(members: DataFrame, hashes: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) between components among the sets that share ``part``; parts are of bounded size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, rows = None, {}
 
-    a = hashes.select(F.col("set_key").alias("u"), F.col("hashes").alias("a"))
-    b = hashes.select(F.col("set_key").alias("v"), F.col("hashes").alias("b"))
-    return pairs.join(a, "u").join(b, "v").where(reached("a", "b")).select("u", "v")
+        def found() -> pa.RecordBatch:
+            links = list(_spanning_links(list(rows), np.array([r for r, _ in rows.values()]), [s for _, s in rows.values()],
+                                         percent)) if len(rows) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["u", "v"])
 
+        for batch in batches:
+            for p, key, root, s in zip(*(c.to_pylist() for c in batch.columns)):
+                if p != part:
+                    yield found()
+                    part, rows = p, {}
+                rows[key] = root, np.frombuffer(s, np.uint64)
+        yield found()
 
-def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
-    return rows.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    rows = members.join(hashes, "set_key").select("part", "set_key", "root", "hashes")
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -195,23 +217,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                     .distinct())
     hashes = stored(_sets_of(docs, sets, shared.select("set_key").distinct(), words))
 
-    counted = shared.where("set_key <> head").groupBy("set_key", "head").agg(F.count(F.lit(1)).alias("n"))
-    best = F.row_number().over(Window.partitionBy("set_key").orderBy(F.desc("n"), "head"))
-    tried = stored(_pairs(counted.withColumn("k", best).where(F.col("k") <= FIRST), "set_key", "head").distinct())
-    links = stored(_linked(tried, hashes, percent))
-    roots = components(links)
+    # First every set meets its likeliest partners: those with the same head in most blocks.
+    counted = shared.groupBy("set_key", "head").agg(F.count(F.lit(1)).alias("n")).where("set_key <> head")
+    best = counted.groupBy("set_key").agg(F.max_by("head", F.struct("n", "head")).alias("head"))
+    wide = best.groupBy("head").agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("chunks"))
+    stars = best.join(wide, "head").select("head", "set_key", F.expr("pmod(xxhash64(set_key), chunks)").alias("chunk"))
+    heads = wide.select("head", F.col("head").alias("set_key"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
+    part = F.xxhash64("head", "chunk").alias("part")
+    roots = components(_links(stars.union(heads).select(part, "set_key", F.col("set_key").alias("root")), hashes, percent))
 
-    # Groups whose members are all in one component have no more to tell.
+    # Then the groups whose members are still in several components are taken whole.
     root = F.coalesce("root", "set_key").alias("root")
-    placed = shared.join(roots, F.col("set_key") == F.col("node"), "left").select("block", "set_key", "head", root)
-    open_ = placed.groupBy("block").agg(F.min("root").alias("r"), F.max("root").alias("s"),
-                                        F.max(F.when(F.col("set_key") == F.col("head"), F.col("root"))).alias("main")).where("r <> s")
-    placed = stored(placed.join(open_.select("block", "main"), "block").select("block", "set_key", "root", "main"))
-    apart = placed.where("root <> main").select("block", F.col("set_key").alias("other"), F.col("root").alias("other_root"))
-    more = _pairs(placed.join(apart, "block").where((F.col("root") != F.col("other_root"))
-                                                    & ((F.col("root") == F.col("main")) | (F.col("set_key") < F.col("other")))),
-                  "set_key", "other").distinct().join(tried, ["u", "v"], "left_anti")
-    more = stored(_linked(more, hashes, percent))
+    placed = shared.join(roots, F.col("set_key") == F.col("node"), "left").select("block", "set_key", root)
+    groups = (placed.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
+                                          F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("members")).where("low <> high")
+              # Blocks with the same members need one look.
+              .groupBy("members", "n").agg(F.min("block").alias("block")).select("block", F.ceil(F.col("n") / CHUNK).alias("chunks")))
+    # A large group is cut into chunks, and every two of them meet in one part.
+    own = F.expr("pmod(xxhash64(set_key), chunks)")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+    parts = placed.join(groups, "block").select("block", "set_key", "root", own.alias("own"), other.alias("other"))
+    part = F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("part")
+    more = stored(_links(parts.select(part, "set_key", "root"), hashes, percent))
     if not more.isEmpty():
         # The stars found so far stand for all links before these.
         roots = components(roots.select(F.col("node").alias("u"), F.col("root").alias("v")).union(more))

@@ -64,7 +64,7 @@ class WordTokenizer(dict):
 
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         import tiktoken
 
         with open(path, encoding="utf-8") as f:
@@ -88,9 +88,8 @@ class WordTokenizer(dict):
 
     def _words(self, text: str) -> list[str]:
         if "\0" not in text and not _RARE.search(text):
-            words = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
-            if len(words) - text.count("\n") == len(text.split()):     # no white space stands side by side
-                return words
+            if not any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")):
+                return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
         out: list[str] = []
         for k, part in enumerate(_RUN.split(text)):
             if k % 2:
