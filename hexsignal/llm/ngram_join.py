@@ -37,6 +37,8 @@ from hexsignal.llm.shared import stored
 SPARE = 2
 #: Sets of a group that are multiplied at once, and shingles per step of the product.
 CHUNK, COLUMNS = 500, 2048
+#: Groups of up to so many sets are taken pair by pair, so that sizes can rule pairs out.
+PAIRED = 16
 
 _U = np.uint64
 _BYTE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64)
@@ -201,6 +203,36 @@ def _links(members: DataFrame, hashes: DataFrame, percent: int) -> DataFrame:
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "u long, v long")
 
 
+def _few(placed: DataFrame, percent: int) -> DataFrame:
+    """Parts for the sets of small groups: one set with all its partners that the sizes allow.
+
+    Linked sets agree on all blocks of their class but those that their differences can break.
+    """
+    a = placed.select("block", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "root", "n_shingles")])
+    b = placed.select("block", *[F.col(c).alias(f"b_{c}") for c in ("set_key", "root", "n_shingles")])
+    ordered = F.struct("a_n_shingles", "a_set_key") < F.struct(F.col("b_n_shingles").alias("a_n_shingles"), F.col("b_set_key").alias("a_set_key"))
+    near = F.col("a_n_shingles") * 100 >= F.col("b_n_shingles") * percent
+    pairs = a.join(b, "block").where((F.col("a_root") != F.col("b_root")) & ordered & near)
+    limit = F.array_min(F.filter(F.lit(size_classes(percent).tolist()), lambda x: x >= F.col("b_n_shingles")))
+    rate, whole = 100 - percent, 100 + percent
+    least = F.floor(limit * 2 * rate / whole) + 1 - F.floor((F.col("a_n_shingles") + F.col("b_n_shingles")) * rate / whole)
+    pairs = pairs.groupBy(*[f"{x}_{c}" for x in "ab" for c in ("set_key", "root", "n_shingles")]).count().where(F.col("count") >= least)
+    one = F.struct(F.col("a_set_key").alias("set_key"), F.col("a_root").alias("root"))
+    two = F.struct(F.col("b_set_key").alias("set_key"), F.col("b_root").alias("root"))
+    return (pairs.select(F.col("a_set_key").alias("part"), F.explode(F.array(one, two)).alias("m"))
+            .select("part", "m.set_key", "m.root").distinct())
+
+
+def _many(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Parts for large groups: each is cut into chunks, and every two of them meet in one part."""
+    # Blocks with the same members need one look.
+    groups = groups.groupBy("members", "n").agg(F.min("block").alias("block")).select("block", F.ceil(F.col("n") / CHUNK).alias("chunks"))
+    own = F.expr("pmod(xxhash64(set_key), chunks)")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+    parts = placed.join(groups, "block").select("block", "set_key", "root", own.alias("own"), other.alias("other"))
+    return parts.select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "set_key", "root")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -226,19 +258,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     part = F.xxhash64("head", "chunk").alias("part")
     roots = components(_links(stars.union(heads).select(part, "set_key", F.col("set_key").alias("root")), hashes, percent))
 
-    # Then the groups whose members are still in several components are taken whole.
+    # Then exactly the sets of a group that are still in different components are compared.
     root = F.coalesce("root", "set_key").alias("root")
-    placed = shared.join(roots, F.col("set_key") == F.col("node"), "left").select("block", "set_key", root)
-    groups = (placed.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
-                                          F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("members")).where("low <> high")
-              # Blocks with the same members need one look.
-              .groupBy("members", "n").agg(F.min("block").alias("block")).select("block", F.ceil(F.col("n") / CHUNK).alias("chunks")))
-    # A large group is cut into chunks, and every two of them meet in one part.
-    own = F.expr("pmod(xxhash64(set_key), chunks)")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
-    parts = placed.join(groups, "block").select("block", "set_key", "root", own.alias("own"), other.alias("other"))
-    part = F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("part")
-    more = stored(_links(parts.select(part, "set_key", "root"), hashes, percent))
+    placed = (shared.join(roots, F.col("set_key") == F.col("node"), "left").select("block", "set_key", root)
+              .join(sets.select("set_key", "n_shingles").distinct(), "set_key"))
+    groups = placed.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
+                                         F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("members")).where("low <> high")
+    parts = _few(placed.join(groups.where(F.col("n") <= PAIRED).select("block"), "block"), percent).union(
+        _many(placed, groups.where(F.col("n") > PAIRED)))
+    more = stored(_links(parts, hashes, percent))
     if not more.isEmpty():
         # The stars found so far stand for all links before these.
         roots = components(roots.select(F.col("node").alias("u"), F.col("root").alias("v")).union(more))
