@@ -12,7 +12,7 @@ cut follows from its own hash, so applying the mix needs no shuffle of texts.
 Memory: the driver holds one row per source, which is the size of the weights table
 that the caller writes. Everything per document stays distributed.
 
-Defined cases: null text has 0 words; null is a source of its own; sources without a
+Defined cases: null text has 0 words, and is repeated with its source; null is a source of its own; sources without a
 weight, and empty ones, get nothing; rows that repeat a document id share its part.
 """
 
