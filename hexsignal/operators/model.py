@@ -75,7 +75,7 @@ def train_regressor(fit_rows: DataFrame, features=FEATURES, label: str = LABEL,
         maxIter=params.rounds, stepSize=params.step_size, maxDepth=params.max_depth,
         minInstancesPerNode=params.min_instances_per_node, maxBins=params.max_bins,
         featureSubsetStrategy=params.feature_subset, subsamplingRate=params.subsampling_rate,
-        seed=params.seed, checkpointInterval=10, cacheNodeIds=True)
+        seed=params.seed, checkpointInterval=10, cacheNodeIds=False)
     return Pipeline(stages=[fill, assemble, gbt]).fit(fit_rows.where(F.col(label).isNotNull()))
 
 

@@ -138,7 +138,9 @@ class SignalJobs:
     def build_signal_features(self) -> DataFrame:
         """Write the feature, label and tower tables; return the cell rows."""
         cells = self.cells()
-        if not T.path_exists(self.spark, self.path("signal_features") + "/_SUCCESS"):
+        # A build that stopped between two tables is done again as a whole.
+        tables = ("signal_features", "signal_observations", "cell_towers")
+        if not all(T.path_exists(self.spark, f"{self.path(t)}/_SUCCESS") for t in tables):
             T.write_feature_table(cells, self.path("signal_features"), [C.CELL], C.FEATURES)
             T.overwrite_table(C.label_table(cells), self.path("signal_observations"))
             T.overwrite_table(self.sites(), self.path("cell_towers"))

@@ -153,9 +153,13 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(side, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(side, target)
+    # One overwriting rename, so that a reader finds either the old text or the new.
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.makeQualified(target).toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(side), fs.makeQualified(target), options)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:

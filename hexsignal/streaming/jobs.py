@@ -76,25 +76,30 @@ def score_request_stream(spark: SparkSession, folder: str, work: str, model, loo
                          snapshot: DataFrame) -> DataFrame:
     """Score requested cell ids as they arrive against the published snapshot.
 
-    Repeated deliveries are dropped by (request_id, position, requested_at)
-    under a watermark, so deduplication state stays bounded.  Results are
-    appended to a Parquet sink, exactly once per row across restarts.
+    Requests are answered however late they arrive.  Each micro-batch has its
+    own folder, which a replay after a failure overwrites.  A request delivered
+    again keeps the answer of its first delivery.
     """
-    source = T.read_table_stream(spark, folder, "score_requests")
-    unique = (source.withWatermark("requested_at", "1 day")
-              .dropDuplicates(["request_id", "position", "requested_at"]))
-    parsed = unique.select("request_id", "position", "h3_hex", "requested_at",
-                           parse_cell_hex("h3_hex").alias(lookup.key))
+    sink = f"{work}/scored_requests"
     feats = snapshot.select(lookup.key, *lookup.features, F.lit(True).alias("__known"))
-    joined = parsed.join(feats, lookup.key, "left")
-    scored = M.predict(model, joined)
-    result = scored.select("request_id", "position", "h3_hex", lookup.key,
-                           F.when(F.col("__known"), F.col("prediction")).alias("prediction"))
-    sink = f"{work}/request_scores"
-    query = (result.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{work}/checkpoints/request_scores")
-             .option("path", sink).trigger(availableNow=True).start())
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.dropDuplicates(["request_id", "position"]).select(
+            "request_id", "position", "h3_hex", parse_cell_hex("h3_hex").alias(lookup.key))
+        scored = M.predict(model, parsed.join(feats, lookup.key, "left"))
+        scored.select("request_id", "position", "h3_hex", lookup.key,
+                      F.when(F.col("__known"), F.col("prediction")).alias("prediction"),
+                      F.lit(batch_id).cast("long").alias("answered_in")
+                      ).write.mode("overwrite").parquet(f"{sink}/batch-{batch_id}")
+
+    query = (T.read_table_stream(spark, folder, "score_requests").writeStream.foreachBatch(answer)
+             .option("checkpointLocation", f"{work}/checkpoints/scored_requests")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    out = spark.read.parquet(sink)
-    # a restart can only replay whole committed files; the key stays unique
-    return out.dropDuplicates(["request_id", "position"]).orderBy("request_id", "position")
+    schema = (f"request_id long, position long, h3_hex string, {lookup.key} long, prediction double, "
+              "answered_in long")
+    answers = (spark.read.schema(schema).parquet(f"{sink}/batch-*") if T.path_exists(spark, sink)
+               else spark.createDataFrame([], schema))
+    first = answers.groupBy("request_id", "position").agg(
+        F.min_by(F.struct("h3_hex", lookup.key, "prediction"), "answered_in").alias("a"))
+    return first.select("request_id", "position", "a.*").orderBy("request_id", "position")
