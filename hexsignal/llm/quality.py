@@ -2,7 +2,7 @@
 
 Each document is reduced to a few statistics of its whole text: letter, digit and symbol
 shares, word lengths, repetition of words and lines. The trees are fitted to labelled
-documents on the driver: at most ``max_rows`` of them (the one bound here), chosen by a
+documents on the driver: about ``max_rows`` of them at most (the one bound here), chosen by a
 hash of their id. Each statistic is cut in up to 64 bins, and a split is found from sums
 of gradients per bin. The fitted trees are flattened into arrays and every batch of
 documents walks all of them at once in numpy.
@@ -140,12 +140,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn: Column, max_rows:
     """doc_id and score of every document: the probability that its quality label is 1.
 
     ``labels`` has doc_id and quality (0 or 1); only labels whose doc_id meets ``learn``
-    are learned from, at most ``max_rows`` of them.
+    are learned from, about ``max_rows`` of them at most.
     """
     stats = stored(document_statistics(docs))
     known = labels.where(learn & F.col("quality").isNotNull()).select("doc_id", "quality")
-    rows = (known.join(stats, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-            .select("statistics", F.col("quality").cast("double").alias("quality")).toPandas())
+    share = min(1.0, max_rows / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = (chosen.join(stats, "doc_id").select("doc_id", "statistics", F.col("quality").cast("double").alias("quality"))
+            .toPandas().sort_values("doc_id"))
     x = np.array(rows["statistics"].tolist(), float).reshape(len(rows), len(STATISTICS))
     trees = fit_trees(x, rows["quality"].to_numpy(float))
 
