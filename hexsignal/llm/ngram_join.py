@@ -8,6 +8,8 @@ can matter:
   follows from their sizes. With the columns dealt into more than ``most`` blocks, such sets
   agree entirely on some block. So only pairs that share a whole block are looked at, and a
   shingle, line or passage that is common to very many documents makes no pairs by itself.
+  The sizes also bound from below how many blocks a set shares with any linked one. Sets that
+  share fewer blocks with all others together are out before their shingles are fetched.
 * For the pairs left, overlaps are accumulated over all columns, one block of them after
   another, and held against the threshold.
 
@@ -27,14 +29,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexsignal.llm.components import components
 from hexsignal.llm.shared import stored
 
-#: Blocks of columns beyond those that the bound asks for: up to so many may be empty in both sets.
-SPARE = 2
 #: Sets of a group that are multiplied at once, and shingles per step of the product.
 CHUNK, COLUMNS = 500, 2048
 #: Groups of up to so many sets are taken pair by pair, so that sizes can rule pairs out.
@@ -75,6 +75,11 @@ def most_different(size: int, percent: int) -> int:
     return (100 - percent) * 2 * size // (100 + percent)
 
 
+def spare_blocks(most: int) -> int:
+    """Blocks of columns beyond those that ``most`` differences ask for: so many may be empty in both sets."""
+    return 2 + most // 8
+
+
 def size_classes(percent: int, longest: int = 1 << 40) -> np.ndarray:
     """Largest size of each class of sizes. Sets too small to be linked to a different one come first."""
     limits = [next(n for n in range(longest) if (100 - percent) * (2 * n + 1) >= 100 + percent) - 1]
@@ -83,20 +88,24 @@ def size_classes(percent: int, longest: int = 1 << 40) -> np.ndarray:
     return np.array(limits)
 
 
-def block_hashes(s: np.ndarray, percent: int, limits: np.ndarray) -> np.ndarray:
-    """A hash for each column block of a set, for every size class where it may meet a linked set."""
-    out = [np.zeros(0, np.uint64)]
-    first, last = np.searchsorted(limits, [len(s), 100 * len(s) // percent], "left")
+def block_hashes(s: np.ndarray, percent: int, limits: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For every size class where a set may meet a linked one: the class, the fewest blocks that
+    the two share, and a hash for each column block of the set."""
+    largest = 100 * len(s) // percent
+    first, last = np.searchsorted(limits, [len(s), largest], "left")
     sums = np.append(_U(0), _mix(s ^ _U(0x5851F42D4C957F2D)).cumsum(dtype=np.uint64))
     for c in range(max(1, first), last + 1):
-        n = most_different(int(limits[c]), percent) + 1 + SPARE
+        most = most_different(int(limits[c]), percent)
+        spare = spare_blocks(most)
+        n = most + 1 + spare
         at = np.append(np.append(0, np.searchsorted(s, np.arange(1, n, dtype=np.uint64) * _U((1 << 64) // n))), len(s))
         block = np.arange(n, dtype=np.uint64) + _U(int(c) << 40)
         own = _mix((sums[at[1:]] - sums[at[:-1]]) * _U(0xDA942042E4DD58B5) + _mix(block))
         filled = at[1:] > at[:-1]
-        # Two linked sets agree on more than SPARE blocks. If no more than SPARE are empty, one that is not is enough.
-        out.append(own[filled] if (~filled).sum() <= SPARE else own)
-    return np.concatenate(out)
+        empty = int((~filled).sum())
+        differ = (100 - percent) * (len(s) + min(int(limits[c]), largest)) // (100 + percent)
+        # Linked sets agree on n - differ blocks. If no more than spare are empty, those that are not are enough.
+        yield c, n - differ - min(empty, spare), own[filled] if empty <= spare else own
 
 
 def _spanning_links(keys: list[int], roots: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple]:
@@ -148,23 +157,33 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _block_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(set_key, block) for each column block of each set; copies within a batch count once."""
+    """(set_key, size_class, least, block) for each column block of each set; copies within a batch count once."""
     limits = size_classes(percent)
+    schema = pa.schema([("set_key", pa.int64()), ("size_class", pa.int32()), ("least", pa.int32()),
+                        ("blocks", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {}
+            seen, rows = set(), []
             for _, text in _texts(batch):
                 s = shingles(text, words)
-                if len(s) and (key := _key(s)) not in sets:
-                    sets[key] = block_hashes(s, percent, limits).view(np.int64)
-            blocks = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, sets.values())]),
-                                                   np.concatenate([np.zeros(0, np.int64), *sets.values()]))
-            yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), blocks.cast(pa.list_(pa.int64()))],
-                                             ["set_key", "blocks"])
+                if len(s) and (key := _key(s)) not in seen:
+                    seen.add(key)
+                    rows += [(key, c, least, own.view(np.int64)) for c, least, own in block_hashes(s, percent, limits)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(schema.types)],
+                                             schema=schema)
+
+    found = docs.select("doc_id", "text").mapInArrow(run, "set_key long, size_class int, least int, blocks array<long>")
+    return found.select("set_key", "size_class", "least", F.explode("blocks").alias("block"))
+
 
-    found = docs.select("doc_id", "text").mapInArrow(run, "set_key long, blocks array<long>")
-    return found.select("set_key", F.explode("blocks").alias("block"))
+def _shared_blocks(rows: DataFrame) -> DataFrame:
+    """(set_key, block) for the blocks that different sets share, of sets that share enough of them to be linked."""
+    same = Window.partitionBy("block")
+    met = (rows.select("*", F.min("set_key").over(same).alias("low"), F.max("set_key").over(same).alias("high"))
+           .where("low <> high"))
+    sets = met.groupBy("set_key", "size_class", "least").agg(F.collect_set("block").alias("blocks"))
+    return sets.where(F.size("blocks") >= F.col("least")).select("set_key", F.explode("blocks").alias("block"))
 
 
 def _sets_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -241,12 +260,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links lead to.
     """
     sets = stored(shingle_sets(docs, words))
-    blocks = _block_rows(docs, words, percent)
+    blocks = stored(_shared_blocks(_block_rows(docs, words, percent)))
     # The member with the smallest exclusive-or with the block's hash: another one for each block.
     mixed = F.col("set_key").bitwiseXOR(F.col("block"))
     heads = blocks.groupBy("block").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high")).where("low <> high")
-    shared = stored(blocks.join(heads, "block").select("block", "set_key", F.col("low").bitwiseXOR(F.col("block")).alias("head"))
-                    .distinct())
+    shared = stored(blocks.join(heads, "block").select("block", "set_key", F.col("low").bitwiseXOR(F.col("block")).alias("head")))
     hashes = stored(_sets_of(docs, sets, shared.select("set_key").distinct(), words))
 
     # First every set meets its likeliest partners: those with the same head in most blocks.

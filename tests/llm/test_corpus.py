@@ -71,6 +71,31 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_around_the_threshold(spark):
+    # Made-up texts: chains of edited copies, and unlike texts that share a long passage.
+    rng = random.Random(7)
+    passage = [f"p{i}" for i in range(60)]
+    texts = []
+    for family, size in enumerate([12, 40, 90, 250, 600, 1500]):
+        base = [f"w{family}x{rng.randrange(3 * size)}" for _ in range(size)]
+        for _ in range(12):
+            words = texts[-1].split() if texts and rng.random() < 0.4 else list(base)
+            for _ in range(rng.randrange(1 + size // 25)):
+                words[rng.randrange(len(words))] = f"e{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+        texts += [" ".join([f"u{rng.randrange(10**6)}" for _ in range(size)] + passage) for _ in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    links = [(a, b) for a in group for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(docs, 5, 80).collect()}
+    assert 6 < len(set(group)) < len(texts)
+    assert found == dict(enumerate(group))
+
+
 def test_repeated_passages_match_brute_force(spark, docs, empty):
     single = docs.dropDuplicates(["doc_id"])
     raw = [(t or "").encode() for t in _texts()]
