@@ -243,13 +243,18 @@ def _few(placed: DataFrame, percent: int) -> DataFrame:
 
 
 def _many(placed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Parts for large groups: each is cut into chunks, and every two of them meet in one part."""
-    # Blocks with the same members need one look.
-    groups = groups.groupBy("members", "n").agg(F.min("block").alias("block")).select("block", F.ceil(F.col("n") / CHUNK).alias("chunks"))
+    """Parts for large groups: each is cut into chunks, and every two of them meet in one part.
+
+    A family of near copies makes a group for almost every block, each without a few of its
+    members. Groups with the same smallest set are therefore taken as one. All of its sets
+    share a block with that smallest set, so families do not grow together into chains.
+    """
+    members = stored(placed.join(groups.select("block", "smallest"), "block").select("smallest", "set_key", "root").distinct())
+    chunks = members.groupBy("smallest").agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("chunks"))
     own = F.expr("pmod(xxhash64(set_key), chunks)")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
-    parts = placed.join(groups, "block").select("block", "set_key", "root", own.alias("own"), other.alias("other"))
-    return parts.select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "set_key", "root")
+    parts = members.join(chunks, "smallest").select("smallest", "set_key", "root", own.alias("own"), other.alias("other"))
+    return parts.select(F.xxhash64("smallest", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "set_key", "root")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -281,7 +286,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = (shared.join(roots, F.col("set_key") == F.col("node"), "left").select("block", "set_key", root)
               .join(sets.select("set_key", "n_shingles").distinct(), "set_key"))
     groups = placed.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
-                                         F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("members")).where("low <> high")
+                                         F.min("set_key").alias("smallest")).where("low <> high")
     parts = _few(placed.join(groups.where(F.col("n") <= PAIRED).select("block"), "block"), percent).union(
         _many(placed, groups.where(F.col("n") > PAIRED)))
     more = stored(_links(parts, hashes, percent))
