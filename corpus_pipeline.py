@@ -19,7 +19,7 @@ from hexsignal.sources.tables import table_path
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, learned from the folder's labels, does not reject."""
     labels = spark.read.parquet(table_path(folder, "labels"))
-    rejected = quality_labels(docs, labels).where("predicted = 0").select("doc_id")
+    rejected = written(quality_labels(docs, labels).where("predicted = 0").select("doc_id"))
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 

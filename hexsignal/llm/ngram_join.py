@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexsignal.llm.components import components
-from hexsignal.llm.shared import stored
+from hexsignal.llm.shared import stored, written
 
 #: Sets of a group that are multiplied at once, and shingles per step of the product.
 CHUNK, COLUMNS = 500, 2048
@@ -189,6 +189,8 @@ def _shared_blocks(rows: DataFrame) -> DataFrame:
 def _sets_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(set_key, hashes) of the wanted sets, each from the text of one document that has it."""
     one = sets.groupBy("set_key").agg(F.min("doc_id").alias("one_id")).join(wanted, "set_key", "left_semi")
+    # Written, so that its size is known: while few documents are wanted, the texts need no shuffle.
+    one = written(one.select("one_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -304,4 +306,5 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` whose document has the smallest id of its group, with all their columns."""
     dropped = near_duplicates(docs, words, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id"))
+    dropped = written(dropped)
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti").select(*docs.columns)
