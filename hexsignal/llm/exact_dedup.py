@@ -112,5 +112,5 @@ def duplicate_groups(docs: DataFrame, capacity: int = 1_000_000, key_bits: int =
 
 def without_duplicates(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    dropped = duplicate_groups(docs, capacity).where(~F.col("kept")).select("doc_id")
+    dropped = written(duplicate_groups(docs, capacity).where(~F.col("kept")).select("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
