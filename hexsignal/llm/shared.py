@@ -23,6 +23,16 @@ def use_checkpoint_folder(spark: SparkSession) -> None:
         context.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that shuffles of finished steps still hold on the executors.
+
+    Spark deletes a shuffle's files once the driver's garbage collector has found it unused,
+    which in a driver with memory to spare can be long after. Steps whose result is stored
+    never need theirs again.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and go on from the copy.
 
@@ -30,12 +40,14 @@ def stored(df: DataFrame) -> DataFrame:
     A lost executor then costs a reread, not a recomputation.
     """
     use_checkpoint_folder(df.sparkSession)
+    release_shuffles(df.sparkSession)
     return df.checkpoint()
 
 
 def written(df: DataFrame) -> DataFrame:
     """Like ``stored``, as compressed columns: for tables that are a sizeable share of the texts."""
     use_checkpoint_folder(df.sparkSession)
+    release_shuffles(df.sparkSession)
     path = f"{df.sparkSession.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
