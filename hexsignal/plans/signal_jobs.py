@@ -54,8 +54,9 @@ class SignalJobs:
                              hashlib.sha1(uploaded_before.encode()).hexdigest()[:8])
         self.work = f"{base}/{tag}"
         self.shared = base
+        self.lasting = work or T.lasting_folder(spark, folder)
         if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
+            spark.sparkContext.setCheckpointDir(T.shared_root(spark))
 
     # -- inputs ---------------------------------------------------------
     def raw(self) -> DataFrame:
@@ -156,7 +157,8 @@ class SignalJobs:
 
     # -- model --------------------------------------------------------------
     def registry(self) -> M.Registry:
-        return M.Registry(self.spark, self.path("registry"))
+        """Model versions of this folder; they stay when its tables or the code change."""
+        return M.Registry(self.spark, f"{self.lasting}/registry")
 
     def training_parts(self) -> DataFrame:
         train = C.select_split(self.labels(), "train")

@@ -195,12 +195,20 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 # ---------------------------------------------------------------------------
 
 def shared_root(spark: SparkSession) -> str:
-    """Shared folder for derived tables: the session's checkpoint folder, else
-    the SQL warehouse folder."""
-    ckpt = spark.sparkContext.getCheckpointDir()
-    if ckpt:
-        return str(ckpt).rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Shared folder for derived tables, the same in every session: the one named for
+    checkpoints, else the SQL warehouse folder."""
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named.rstrip("/")
+    # Spark adds a folder of the session's own to the named one.
+    own = spark.sparkContext.getCheckpointDir()
+    return str(own).rstrip("/").rsplit("/", 1)[0] if own else spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def lasting_folder(spark: SparkSession, folder: str) -> str:
+    """Folder for what outlives changes of the input tables in ``folder``, such as its models."""
+    name = os.path.abspath(folder) if "://" not in folder else folder.rstrip("/")
+    return f"{shared_root(spark)}/hexsignal/lasting-{hashlib.sha1(name.encode()).hexdigest()[:16]}"
 
 
 def input_fingerprint(spark: SparkSession, folder: str, names=tuple(INPUT_SCHEMAS)) -> str:
