@@ -58,6 +58,16 @@ PHRASES = (
     Notice("gpl", "general public license", 1.0, True),
 )
 
+#: Names of the Creative Commons licences. Each name goes on from that of plain attribution, so
+#: their words must stand in order, and plain attribution shows by what follows it.
+CREATIVE_COMMONS = {
+    "cc-by": ("cc by 4 0", "cc by license", "creative commons attribution 4 0", "creative commons attribution international",
+              "creative commons attribution license"),
+    "cc-by-nc": ("cc by nc", "creative commons attribution noncommercial", "creative commons attribution non commercial"),
+    "cc-by-sa": ("cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"),
+    "cc-by-nd": ("cc by nd", "creative commons attribution noderivatives", "creative commons attribution no derivatives"),
+}
+
 #: Opening sentences of common licences, in lower case without punctuation.
 NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
@@ -70,11 +80,8 @@ NOTICES = (
     Notice("mpl", "this source code form is subject to the terms of the mozilla public license"),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without "
                   "fee is hereby granted"),
-    Notice("cc-by", "licensed under cc by 4 0", 1.0),
-    Notice("cc-by-nc", "licensed under cc by nc 4 0", 1.0),
-    Notice("cc-by", "licensed under a creative commons attribution international license", 0.9),
     Notice("all-rights-reserved", "all rights reserved", 1.0, True),
-)
+) + tuple(Notice(label, name, 1.0, True) for label, names in CREATIVE_COMMONS.items() for name in names)
 
 
 def words(text: Column) -> Column:

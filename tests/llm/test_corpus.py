@@ -119,6 +119,19 @@ def test_licence_phrases(docs, empty):
     assert license_scan.license_labels(empty).count() == 0
 
 
+def test_creative_commons_licences_are_told_apart(spark):
+    # Made-up licence lines.
+    lines = {"Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY 4.0.": "cc-by",
+             "Licensed under a CC BY-NC-SA 4.0 license": "cc-by-nc", "Licensed under CC BY-SA 4.0": "cc-by-sa",
+             "Licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+             "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+             "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd",
+             "4.0 cc: licensed by or under": ""}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_scan.license_labels(docs).collect()}
+    assert [found[k] for k in range(len(lines))] == list(lines.values())
+
+
 def test_mix_meets_its_targets(docs, empty):
     single = docs.dropDuplicates(["doc_id"])
     plan = mixing.mixing_plan(single, cycling_weights)
