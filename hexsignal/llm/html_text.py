@@ -38,6 +38,10 @@ _TOKEN = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags that end a paragraph whose own end tag was left out.
+ENDS_PARAGRAPH = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure "
+                           "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table "
+                           "ul".split())
 #: Elements whose content is never main text.
 OUTSIDE = frozenset("head nav header footer aside form button dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
@@ -100,6 +104,10 @@ def _blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
             continue
         if parts:
             yield close()
+        if not m[2] and tag in ENDS_PARAGRAPH and stack and stack[-1][0] == "p":
+            _, out, art = stack.pop()
+            outside -= out
+            article -= art
         if tag in VOID:
             continue
         if m[2]:
@@ -112,8 +120,6 @@ def _blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
                         break
             links = 0
         elif not m[4].endswith("/"):
-            if tag == "p" and stack and stack[-1][0] == "p":
-                stack.pop()
             named = " ".join(next(filter(None, x), "") for x in _NAMES.findall(m[4])) if m[4] else ""
             out = tag in OUTSIDE or (tag not in ("body", "html") and bool(named) and _MARKED.search(named) is not None)
             # A header inside the article holds its title.

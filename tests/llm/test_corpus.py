@@ -201,6 +201,13 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_unclosed_paragraphs_end_where_the_next_block_starts():
+    # Made-up pages with a marked paragraph that is never closed.
+    text = "This is the story of a town and of the people who live in it."
+    for following in (f"<p>{text}", f"<div>{text}</div>", f"<h2>{text}</h2>", f"<hr>{text}"):
+        assert html_text.main_text(f"<body><p class='notice'>We use cookies.{following}</body>") == text
+
+
 def test_pipeline_keeps_columns_and_packs(spark, small_folder):
     docs = spark.read.parquet(f"{small_folder}/documents.parquet")
     columns = docs.columns
