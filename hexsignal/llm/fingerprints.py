@@ -4,8 +4,9 @@ A k-mer of a text is a closed syncmer if the smallest of its inner s-mers lies a
 first or last place. Whether it is one depends on its own characters alone, so texts
 that share a passage choose the same anchors in it, whatever surrounds it.
 
-A fingerprint holds up to ``ANCHORS`` distinct anchors: those with the smallest hashes,
-written in the order of the text. The likeness of two fingerprints is the share of their
+A fingerprint holds the ``ANCHORS`` distinct anchors with the smallest hashes and all others
+with a hash below ``BOUND``, written in the order of the text. So it grows with a long text,
+and a passage that two texts share leaves anchors in both, however long they are. The likeness of two fingerprints is the share of their
 common sample of anchors that both hold in the same order (the longest common chain),
 scaled to the share of text in common: 1 for equal texts, about 0.5 for texts that have
 half in common, near 0 for unrelated ones.
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 
 K, S = 16, 8
 ANCHORS = 128
+#: One anchor in 16 has a hash below this.
+BOUND = 1 << 28
 #: Characters handled at once; longer texts are read in pieces that overlap by a k-mer.
 PIECE = 1 << 18
 
@@ -59,7 +62,7 @@ def _syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
         whole ^= whole >> np.uint32(15)
         if len(whole) > 4 * ANCHORS:
             # Only the smallest can stay; a few more than needed leave room for repeated ones.
-            few = np.flatnonzero(whole <= np.partition(whole, 4 * ANCHORS)[4 * ANCHORS])
+            few = np.flatnonzero(whole <= max(np.partition(whole, 4 * ANCHORS)[4 * ANCHORS], np.uint32(BOUND)))
             if len(np.unique(whole[few])) >= ANCHORS:
                 whole, place = whole[few], place[few]
         hashes.append(whole)
@@ -67,7 +70,8 @@ def _syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
     if not hashes:
         return np.zeros(0, np.uint32), np.zeros(0, np.int64)
     anchors, first = np.unique(np.concatenate(hashes), return_index=True)
-    return anchors[:ANCHORS], np.concatenate(places)[first[:ANCHORS]]
+    kept = max(ANCHORS, int(np.searchsorted(anchors, np.uint32(BOUND))))
+    return anchors[:kept], np.concatenate(places)[first[:kept]]
 
 
 def fingerprint(text: str) -> str:
@@ -88,7 +92,9 @@ def likeness(a: str, b: str) -> float:
         return 0.0
     x, y = (np.frombuffer(bytes.fromhex(f), ">u4").tolist() for f in (a, b))
     at = {h: k for k, h in enumerate(y)}
-    sample = sorted(at.keys() | set(x))[:max(len(x), len(y))]
+    # Both fingerprints are complete among the ANCHORS smallest of the two, and below BOUND.
+    sample = sorted(at.keys() | set(x))
+    sample = sample[:max(min(ANCHORS, max(len(x), len(y))), bisect_left(sample, BOUND))]
     last = sample[-1]
     chain: list[int] = []
     for place in (at[h] for h in x if h in at and h <= last):

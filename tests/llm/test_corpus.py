@@ -178,6 +178,18 @@ def test_fingerprints_follow_the_next_smaller_id(docs, empty):
     assert fingerprints.fingerprints(empty).count() == 0
 
 
+def test_fingerprints_of_long_texts_share_their_common_passages():
+    rng = random.Random(3)
+    some = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    passages = [some(60) for _ in range(10)]
+    anchors = lambda text: {f[k:k + 8] for f in (fingerprints.fingerprint(text),) for k in range(0, len(f), 8)}
+    long = anchors(" ".join(some(2000) + " " + p for p in passages))
+    assert all(long & anchors(some(20000) + " " + p) for p in passages)
+    one, other = some(20000), some(20000)
+    assert abs(fingerprints.likeness(*map(fingerprints.fingerprint, (one, fingerprints.edited(one, other)))) - 0.5) < 0.05
+    assert fingerprints.likeness(*map(fingerprints.fingerprint, (one, other))) < 0.01
+
+
 def test_quality_and_language_on_held_out_documents(spark):
     r = random.Random(2)
     rows = []
