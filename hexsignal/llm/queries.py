@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexsignal.llm import (exact_dedup, fingerprints, html_text, language_id, license_scan, mixing, ngram_join,
-                           packing, quality, substring_dedup)
+                           packing, quality, secret_scan, substring_dedup)
 from hexsignal.llm.shared import fold_remainder
 from hexsignal.sources.tables import table_path
 
@@ -88,3 +88,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page."""
     return html_text.extracted(_read(spark, folder, "pages"))
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: how many of each form, where those stand, and where all findings stand."""
+    found = F.col("findings")
+    counts = [secret_scan.count_of(found, kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    base = F.filter(found, lambda f: f["kind"] != "literal")
+    return secret_scan.secrets(_read(spark, folder, "documents")).select(
+        "doc_id", *counts, F.sha2(secret_scan.listed(base), 256).alias("base_sha256"), secret_scan.listed(found).alias("spans"))
