@@ -3,35 +3,42 @@
 A page is cut into blocks at block-level tags. The first pass decides what it can:
 
 * blocks inside menus, page headers and footers, sidebars, notices, adverts, forms and
-  comment sections are boilerplate, whatever they say;
+  comment sections are boilerplate, whatever they say, unless such an element holds the
+  page's article or most of its text, as a form around a whole page does;
 * blocks inside the page's article are text; those that are mostly links stay undecided;
 * elsewhere, link density, length and the share of stop words tell text from boilerplate,
-  and short blocks stay undecided.
+  and short blocks stay undecided. On a page that has hardly any known stop words, as in a
+  language without a list here, links and length decide alone.
 
 In the second pass an undecided block takes the label of the nearest decided block; if
 the nearest on both sides differ and are equally far, it counts as boilerplate.
 
-Each page is handled alone, in one pass over its markup, so the job has no shuffle.
+Each page is handled alone, in one pass over its markup, so the job has no shuffle and its
+time grows with the length of the pages.
 
 Defined cases: null or empty html gives empty text; unclosed and stray tags are
-tolerated; an unclosed comment, script or style reaches to the end of the page.
+tolerated; an unclosed comment, script or style reaches to the end of the page, and an
+unclosed tag there counts as text; repeated rows have equal texts.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Attributes of a tag. Quotes count only after an equals sign, as browsers have it.
+_ATTRIBUTES = r"""((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select)\b(?>\"[^\"]*\"|'[^']*'|[^>])*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>\"[^\"]*\"|'[^']*'|[^>])*+)>"
-    r"|<[!?/][^>]*>",
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select)\b" + _ATTRIBUTES + r"(?:>.*?(?:</\1\s*>|\Z)|(\Z))"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)" + _ATTRIBUTES + r"(?:>|(\Z))"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I)
 
 #: Tags that run on within a block of text.
@@ -40,17 +47,37 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags that end a paragraph whose own end tag was left out.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure "
-                           "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table "
-                           "ul".split())
+                           "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li dd dt main menu nav ol p pre search section "
+                           "table ul".split())
+#: Elements whose start ends an open one of these, if that lies within the same of those.
+ENDS_SIBLING = {"li": ("li", "ul ol menu table"), "dt": ("dt dd", "dl table"), "dd": ("dt dd", "dl table"),
+                "tr": ("tr", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table")}
+ENDS_SIBLING = {tag: tuple(map(str.split, rule)) for tag, rule in ENDS_SIBLING.items()}
 #: Elements whose content is never main text.
 OUTSIDE = frozenset("head nav header footer aside form button dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
 #: Words in class, id or role that mark an element as boilerplate.
-_MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
-    r"footer|header|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|"
-    r"comments?|disqus|related|widget|complementary|contentinfo)(?:$|[\s_-])", re.I)
+MARKS = frozenset("ad ads advert adverts advertisement advertising banner sponsor sponsored sponsors promo promotion nav "
+                  "navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead cookie cookies consent "
+                  "notice popup modal newsletter subscribe share sharing social comment comments disqus related widget "
+                  "widgets complementary contentinfo".split())
+#: Words that may stand beside them in one name. Any other makes it the name of something else, like "share-price".
+BESIDE_MARKS = frozenset("site page main top bottom left right center wrapper wrap container box list bar block area section "
+                         "inner outer item items group row button buttons btn icon icons link links global primary secondary "
+                         "fixed sticky mobile desktop form overlay text posts articles thread slot unit".split())
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_WORD = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*|[^a-zA-Z\s_-]+")
+
+
+def marked(attributes: str) -> bool:
+    """Whether a whole name in class, id or role says that the element is boilerplate."""
+    for quoted in _NAMES.findall(attributes):
+        for name in "".join(quoted).split():
+            words = {w.lower() for w in _WORD.findall(name)}
+            if words & MARKS and all(w in MARKS or w in BESIDE_MARKS or w.isdigit() for w in words):
+                return True
+    return False
+
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -67,73 +94,89 @@ STOP_WORDS = frozenset(
 TEXT, BOILERPLATE, UNDECIDED = 1, 0, None
 
 
-def _blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
-    """Blocks of a page in order: raw text, characters in links, in boilerplate, in the article."""
-    parts: list[str] = []
-    linked, at, links = 0, 0, 0
-    stack: list[tuple[str, bool, bool]] = []
-    outside = article = 0
+class _Blocks:
+    """Blocks of a page in order, and the elements around them that count as boilerplate."""
 
-    def text(piece: str) -> None:
-        nonlocal linked
+    def __init__(self, page: str):
+        #: Raw text, characters in links, whether in the article.
+        self.blocks: list[tuple[str, int, bool]] = []
+        #: First block, block after the last, whether the article or its heading lies within.
+        self.outside: list[tuple[int, int | None, int]] = []
+        self._stack: list[tuple[str, int | None]] = []
+        self._open: dict[str, list[int]] = defaultdict(list)     # places in the stack, by tag
+        self._parts: list[str] = []
+        self._linked, self._links, self._articles = 0, False, 0
+        at = 0
+        for m in _TOKEN.finditer(page):
+            self._text(page[at:m.start()])
+            at = m.start() if m[3] is not None or m[7] is not None else m.end()
+            if at < m.end():
+                break                                             # a tag without an end is text
+            if m[5]:
+                self._tag(m[5].lower(), bool(m[4]), m[6])
+        self._text(page[at:])
+        self._end_block()
+        self._close(0)
+
+    def _text(self, piece: str) -> None:
         if piece:
-            parts.append(piece)
-            if links:
-                linked += len(piece)
-
-    def close() -> tuple:
-        nonlocal linked
-        block = ("".join(parts), linked, outside > 0, article > 0)
-        parts.clear()
-        linked = 0
-        return block
-
-    for m in _TOKEN.finditer(page):
-        text(page[at:m.start()])
-        at = m.end()
-        tag = m[3]
-        if tag is None:
-            continue
-        tag = tag.lower()
+            self._parts.append(piece)
+            if self._links:
+                self._linked += len(piece)
+
+    def _end_block(self) -> None:
+        if self._parts:
+            self.blocks.append(("".join(self._parts), self._linked, bool(self._open["article"] or self._open["main"])))
+            self._parts, self._linked = [], 0
+
+    def _last(self, tags: list[str]) -> int:
+        return max((self._open[t][-1] for t in tags if self._open[t]), default=-1)
+
+    def _close(self, place: int) -> None:
+        """End the element at this place of the stack and all within it."""
+        while len(self._stack) > place:
+            tag, outside = self._stack.pop()
+            self._open[tag].pop()
+            if outside is not None:
+                first, _, articles = self.outside[outside]
+                self.outside[outside] = (first, len(self.blocks), self._articles > articles)
+
+    def _tag(self, tag: str, ends: bool, attributes: str) -> None:
         if tag == "a":
-            links = 0 if m[2] else 1
+            self._links = not ends
         if tag in INLINE:
-            continue
-        if tag == "br" and parts and parts[-1] != "\n":
-            parts.append("\n")                        # one line break is white space, two end the block
-            continue
-        if parts:
-            yield close()
-        if not m[2] and tag in ENDS_PARAGRAPH and stack and stack[-1][0] == "p":
-            _, out, art = stack.pop()
-            outside -= out
-            article -= art
-        if tag in VOID:
-            continue
-        if m[2]:
-            if any(t == tag for t, _, _ in stack):
-                while True:
-                    t, out, art = stack.pop()
-                    outside -= out
-                    article -= art
-                    if t == tag:
-                        break
-            links = 0
-        elif not m[4].endswith("/"):
-            named = " ".join(next(filter(None, x), "") for x in _NAMES.findall(m[4])) if m[4] else ""
-            out = tag in OUTSIDE or (tag not in ("body", "html") and bool(named) and _MARKED.search(named) is not None)
-            # A header inside the article holds its title.
-            out = out and not (tag == "header" and article and not _MARKED.search(named))
-            art = tag in ARTICLE
-            stack.append((tag, out, art))
-            outside += out
-            article += art
-    text(page[at:])
-    if parts:
-        yield close()
-
-
-def _first_pass(block: str, linked: float, outside: bool, article: bool) -> int | None:
+            return
+        if tag == "br" and self._parts and self._parts[-1] != "\n":
+            self._parts.append("\n")                              # one line break is white space, two end the block
+            return
+        self._end_block()
+        if ends:
+            if self._open[tag]:
+                self._close(self._open[tag][-1])
+            self._links = False
+            return
+        if tag in ENDS_SIBLING:
+            siblings, within = ENDS_SIBLING[tag]
+            if self._last(siblings) > self._last(within):
+                self._close(self._last(siblings))
+        if tag in ENDS_PARAGRAPH and self._stack and self._stack[-1][0] == "p":
+            self._close(len(self._stack) - 1)
+        self._articles += tag in ARTICLE or tag == "h1"
+        if tag in VOID or attributes.endswith("/"):
+            return
+        named = tag not in ("body", "html") and marked(attributes)
+        # A header inside the article holds its title.
+        within_article = tag == "header" and (self._open["article"] or self._open["main"])
+        number = None
+        if named or tag in OUTSIDE and not within_article:
+            number = len(self.outside)
+            self.outside.append((len(self.blocks), None, self._articles))
+        self._open[tag].append(len(self._stack))
+        self._stack.append((tag, number))
+
+
+def _first_pass(block: str, linked: float, outside: bool, article: bool, known: bool) -> int | None:
+    """Label of a block; ``known`` says whether the page is in a language with a list of stop words."""
     if outside:
         return BOILERPLATE
     if article:
@@ -141,11 +184,13 @@ def _first_pass(block: str, linked: float, outside: bool, article: bool) -> int
     if linked > 0.5:
         return BOILERPLATE
     words = block.lower().split()
-    if len(words) < 10:
+    if len(words) < 10 and (known or len(block) < 60):
         return UNDECIDED
-    stop = sum(w in STOP_WORDS for w in words) / len(words)
     if linked > 0.2:
         return BOILERPLATE
+    if not known:
+        return TEXT
+    stop = sum(w in STOP_WORDS for w in words) / len(words)
     if stop >= 0.2:
         return TEXT
     return UNDECIDED if stop >= 0.1 or len(words) < 30 else BOILERPLATE
@@ -170,14 +215,36 @@ def _second_pass(labels: list[int | None]) -> list[int]:
     return [min(a, b)[1] for a, b in both]
 
 
+def _in_boilerplate(page: _Blocks, texts: list[str]) -> list[bool]:
+    """For each block whether it lies in an element that is boilerplate."""
+    plain = [0]
+    for text, (raw, linked, _) in zip(texts, page.blocks):
+        plain.append(plain[-1] + (len(text) if 2 * linked <= len(raw) else 0))
+
+    def inside(elements: list[tuple]) -> list[bool]:
+        edge = [0] * (len(texts) + 1)
+        for first, end, _ in elements:
+            edge[first] += 1
+            edge[end] -= 1
+        return [depth > 0 for depth in accumulate(edge[:-1])]
+
+    out = inside(page.outside)
+    other = any(not o and t and (article or len(t) >= 60 and 5 * linked <= len(raw))
+                for o, t, (raw, linked, article) in zip(out, texts, page.blocks))
+    # An element with most of the text is no boilerplate if the article is in it, or no text is left elsewhere.
+    kept = [e for e in page.outside if 2 * (plain[e[1]] - plain[e[0]]) <= plain[-1] or not e[2] and other]
+    return inside(kept) if len(kept) < len(page.outside) else out
+
+
 def main_text(page: str | None) -> str:
     """Main text of one page, one line per block."""
-    blocks = []
-    for raw, linked, outside, article in _blocks(page or ""):
-        block = " ".join(html.unescape(raw).split()) if not raw.isspace() else ""
-        if block:
-            blocks.append((block, linked / len(raw), outside, article))
-    labels = _second_pass([_first_pass(*b) for b in blocks])
+    page = _Blocks(page or "")
+    texts = [" ".join(html.unescape(raw).split()) if not raw.isspace() else "" for raw, _, _ in page.blocks]
+    blocks = [(text, linked / len(raw), outside, article)
+              for text, outside, (raw, linked, article) in zip(texts, _in_boilerplate(page, texts), page.blocks) if text]
+    words = [w for text, _, outside, article in blocks if not outside and not article for w in text.lower().split()]
+    known = 20 * sum(w in STOP_WORDS for w in words) >= len(words)
+    labels = _second_pass([_first_pass(*b, known) for b in blocks])
     return "\n".join(b[0] for b, keep in zip(blocks, labels) if keep)
 
 

@@ -16,7 +16,6 @@ are not learned from; without anything to learn from every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,8 +33,6 @@ UNKNOWN = "und"
 #: Characters handled at once; longer texts are read in pieces that overlap by an n-gram.
 PIECE = 1 << 18
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _slots(text: str) -> Iterator[np.ndarray]:
     """Column of every n-gram of the text, piece by piece."""
@@ -75,7 +72,7 @@ class LanguageModel:
         return e / e.sum(axis=-1, keepdims=True)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         total, n = np.zeros(len(self.languages)), 0
         for slots in _slots(text):

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -197,7 +198,7 @@ def test_quality_and_language_on_held_out_documents(spark):
         good, german = k % 3 > 0, k % 2 == 0
         w = [r.choice("der die und ist nicht ein".split() if german else "the of and is not a".split()) + r.choice(["", "en"]) for _ in range(40)]
         rows.append((k, " ".join(w if good else [x + "%%%" for x in w]), "de" if german else "en", int(good)))
-    table = spark.createDataFrame(rows + [(300, None, None, None), (301, "123 !", "en", 1)], "doc_id long, text string, lang string, quality int")
+    table = spark.createDataFrame(rows + [(300, None, None, None), (301, "123 ! ½ ² ① Ⅷ", "en", 1)], "doc_id long, text string, lang string, quality int")
     learn = F.col("doc_id") % 4 != 0
     scores = quality.quality_scores(table, table.select("doc_id", "quality"), learn).collect()
     assert np.mean([(s.score >= 0.5) == (s.doc_id % 3 > 0) for s in scores if s.doc_id < 300 and s.doc_id % 4 == 0]) > 0.95
@@ -220,6 +221,36 @@ def test_unclosed_paragraphs_end_where_the_next_block_starts():
         assert html_text.main_text(f"<body><p class='notice'>We use cookies.{following}</body>") == text
 
 
+STORY = "This is the story of a town and of the people who live in it, as they told it to us."
+RUSSIAN = "Это длинная история о городе и о людях, которые живут в нём уже очень много лет подряд."
+
+
+def test_odd_markup_loses_no_text(spark):
+    # Made-up pages, each with the text that belongs to its article.
+    menu = "<nav><a href=x>Menu</a></nav>"
+    pages = [(f'<div class="content no-sidebar"><p>{STORY}</div>', STORY),
+             (f'<div class="post tag-social"><p>{STORY}</div>', STORY),
+             (f'<p class="share-price">{STORY}</p><div class="shareButtons">{STORY}</div>', STORY),
+             (f"<form id=all>{menu}<p>{STORY}</p></form>", STORY),
+             (f"{menu}<p>{RUSSIAN}</p><p>{RUSSIAN}</p><div><a href=x>{RUSSIAN}</a></div>", f"{RUSSIAN}\n{RUSSIAN}"),
+             (f'<article><ul><li class="share">Send<li>{STORY}<li>{STORY}</ul></article>', f"{STORY}\n{STORY}"),
+             (f'<article><p class="x"">{STORY}</p><p title=Bob\'s>{STORY}</p><p>It\'s so</article>', f"{STORY}\n{STORY}\nIt's so"),
+             (f"<article>{STORY}</article><footer>{STORY} {STORY}</footer>", STORY),
+             (f'<p>{STORY}</p><div class="comments">{STORY} {STORY}</div>', STORY),
+             (f"<article><p>{STORY} a<b or c<d", f"{STORY} a<b or c<d"), ("", ""), (None, "")]
+    schema = "page_id long, url string, html string, text string"
+    table = spark.createDataFrame([(k, "u", page, "clash") for k, (page, _) in enumerate(pages)], schema)
+    assert {r.page_id: r.text for r in html_text.extracted(table).collect()} == {k: t for k, (_, t) in enumerate(pages)}
+    assert html_text.extracted(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_time_for_a_page_grows_with_its_length():
+    for part in ("c<d or ", "<div>", "<!", "<a b='\"", "<li>", "<form><h1>", "</p><div>", "<script "):
+        start = time.process_time()
+        html_text.main_text(part * (1_000_000 // len(part)) + "</p>" * 1000)
+        assert time.process_time() - start < 15
+
+
 def test_pipeline_keeps_columns_and_packs(spark, small_folder):
     docs = spark.read.parquet(f"{small_folder}/documents.parquet")
     columns = docs.columns
