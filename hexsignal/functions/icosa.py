@@ -639,6 +639,13 @@ def cells_to_face_ijk(cells):
     return face, i, j, k, res, pent
 
 
+def cell_centres(cells):
+    """Latitudes and longitudes of cell centres, degrees."""
+    face, i, j, k, res, _ = cells_to_face_ijk(cells)
+    lat, lng = hex2d_to_geo(*ijk_to_hex2d(i, j, k), face, res, False)
+    return np.degrees(lat), np.degrees(lng)
+
+
 def _round_away(x):
     return np.where(x >= 0, np.floor(x + 0.5), -np.floor(-x + 0.5)).astype(np.int64)
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from hexsignal.operators.cells import CELL, FEATURES, LABEL
 from hexsignal.operators.coverage import regression_metrics
-from hexsignal.sources.tables import path_exists
+from hexsignal.sources.tables import path_exists, publish_version, read_current
 
 MODEL_NAME = "signal_strength_predictor"
 CHAMPION = "Champion"
@@ -164,18 +164,14 @@ class Registry:
 
     def promote_latest(self, alias: str = CHAMPION) -> DataFrame:
         """Point ``alias`` of every model at its highest version, no quality gate."""
-        table = promote_latest(self.versions(), alias)
-        table.write.mode("overwrite").parquet(self.aliases_path + ".next")
-        staged = self.spark.read.parquet(self.aliases_path + ".next")
-        staged.write.mode("overwrite").parquet(self.aliases_path)
-        return self.spark.read.parquet(self.aliases_path)
+        publish_version(promote_latest(self.versions(), alias), self.aliases_path)
+        return read_current(self.spark, self.aliases_path)
 
     def resolve(self, name: str, alias: str = CHAMPION):
         """(version, model path, lookup) that ``alias`` of ``name`` points at."""
-        if not path_exists(self.spark, self.aliases_path):
-            raise LookupError(f"no alias {alias} for {name}")
-        hit = (self.spark.read.parquet(self.aliases_path)
-               .where((F.col("model_name") == name) & (F.col("alias") == alias)).first())
+        aliases = read_current(self.spark, self.aliases_path)
+        hit = None if aliases is None else aliases.where(
+            (F.col("model_name") == name) & (F.col("alias") == alias)).first()
         if hit is None:
             raise LookupError(f"no alias {alias} for {name}")
         v = (self.versions().where((F.col("model_name") == name) & (F.col("version") == hit["version"]))

@@ -159,3 +159,15 @@ def fill_reading_defaults(df: DataFrame, wifi_default: float = 0.0, count_defaul
         F.coalesce(F.col("tower_count_within_500m"), F.lit(count_default)).cast("long")
         .alias("tower_count_within_500m"),
     )
+
+
+def model_inputs(with_towers: DataFrame, keys=READING_KEY) -> DataFrame:
+    """What the cell roll-up reads, from readings with their cell and tower columns."""
+    hour, weekday = time_parts(F.col("timestamp"))
+    return with_towers.select(
+        *keys, "rsrp", "h3_index", "distance_to_nearest_tower", "tower_count_within_500m",
+        code_of(F.col("network_type"), NETWORK_TYPE_CODES).alias("network_type_enc"),
+        code_of(F.col("nearest_tower_type"), TOWER_TYPE_CODES).alias("nearest_tower_type_enc"),
+        code_of(F.col("nearest_tower_freq_band"), FREQ_BAND_CODES).alias("nearest_tower_freq_band_enc"),
+        hour.alias("hour_of_day"), weekday.alias("day_of_week"),
+        F.coalesce("wifi_rssi", F.lit(0.0)).alias("wifi_rssi_filled"), "nearest_tower_id")

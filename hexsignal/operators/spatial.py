@@ -1,25 +1,24 @@
-"""Reading-to-site distance joins: towers in range, tower counts and nearest
-towers.
+"""Towers near readings: in range, nearest and ranked, in one pass over the readings.
 
 Distances are haversine great-circle metres on a sphere of radius 6,371,000 m.
-Pairs are found with an equi-join on a 3-D grid over unit-sphere vectors: the
-grid edge is the chord of the search radius, so two points within the radius
-always fall in the same or adjacent grid boxes.  Each site is copied to its 27
-neighbouring boxes; each reading probes only its own.  The join is therefore a
-hash equi-join (broadcast when the copied site table is provably small, a
-shuffle join otherwise), never a cross product, and the exact distance is then
-applied as a filter.
-
-Nearest-site searches have no distance cap.  They run in rounds of growing
-radius; a reading leaves the search as soon as enough towers lie within the
-current radius, so later rounds see only the few readings far from any tower.
+
+Space is cut into boxes, a grid over unit-sphere vectors whose edge is the search radius.
+For each box that holds readings, the few towers that can matter to any point in it are
+gathered into one array. A reading then reads its box's array and works out all its tower
+columns from it. Boxes are far fewer than readings, and the arrays are broadcast while a
+check of their size allows, so that readings are neither shuffled nor joined to pairs.
+
+Which towers can matter follows from the triangle inequality: with ``d`` the distance from
+the middle of the box to its k-th nearest tower, and ``r`` from there to a corner, the k
+nearest towers of every point in the box lie within ``d + 2 r`` of the middle. To find them
+without pairing all boxes with all towers, box edges double level by level; the first level
+at which k towers lie in or next to the box bounds how far away the nearest ones can be.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +26,9 @@ from hexsignal.operators.readings import READING_KEY
 
 EARTH_RADIUS_M = 6_371_000.0
 DEFAULT_RADIUS_M = 500.0
-# Search radii of the nearest-site rounds; the last one covers the globe.
-SEARCH_RADII_M = (500.0, 4_000.0, 32_000.0, 256_000.0, 2_048_000.0, math.pi * EARTH_RADIUS_M)
-# Largest number of copied site rows (27 per site) that is broadcast.
-BROADCAST_SITE_COPIES = 2_000_000
+# Largest candidate table that is broadcast, by an estimate of its size in memory.
+BROADCAST_BYTES = 64 << 20
+BYTES_PER_BOX, BYTES_PER_CANDIDATE = 100, 120
 
 SITE_COLUMNS = ["tower_id", "tower_lat", "tower_lon", "tower_type", "freq_band"]
 
@@ -44,31 +42,6 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _grid_edge(radius_m: float) -> float:
-    if radius_m >= math.pi * EARTH_RADIUS_M:
-        return 2.0
-    chord = 2.0 * math.sin(radius_m / (2.0 * EARTH_RADIUS_M))
-    return max(chord * (1.0 + 1e-9), 1e-12)
-
-
-def _boxes(lat: Column, lon: Column, edge: float):
-    la, lo = F.radians(lat), F.radians(lon)
-    x, y, z = F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
-    return [F.floor(v / edge) for v in (x, y, z)]
-
-
-_OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
-
-
-def key_condition(left: DataFrame, right: DataFrame, keys) -> Column:
-    """Null-safe equality on all key columns (a NULL time matches a NULL time)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Join on null-safe key equality, keeping the left key columns only."""
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
@@ -83,24 +56,31 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") ->
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-POSITION = ["latitude", "longitude"]
+BOX = ["bx", "by", "bz"]
+_AROUND = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 
 
-def positions(readings: DataFrame) -> DataFrame:
-    """Distinct reading positions.  Tower searches depend on position alone, and
-    many readings can share one (a parked device), so searching positions and
-    joining back keeps a hot position to one search; the distinct aggregates
-    map-side before its shuffle."""
-    return readings.select(*POSITION).distinct()
+def _chord(metres: float) -> float:
+    """Straight-line distance on the unit sphere of points this far apart."""
+    return 2.0 * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2.0)
 
 
-def _with_position(readings: DataFrame, keys) -> DataFrame:
-    return readings.select(*keys, *[c for c in POSITION if c not in keys])
+def _vector(lat: Column, lon: Column) -> list[Column]:
+    la, lo = F.radians(lat), F.radians(lon)
+    return [F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)]
 
 
-def site_count(sites: DataFrame) -> int:
-    """Number of sites with a usable position (an action on the small table)."""
-    return usable_sites(sites).count()
+def _boxes(lat: Column, lon: Column, edge: float) -> list[Column]:
+    return [F.floor(v / edge).alias(b) for v, b in zip(_vector(lat, lon), BOX)]
+
+
+def _coarser(level: Column | int) -> list[Column]:
+    """Box that holds a finest box, with edges doubled ``level`` times."""
+    return [F.floor(F.col(b) / F.pow(F.lit(2.0), F.lit(level))).alias(b) for b in BOX]
+
+
+def _around() -> Column:
+    return F.explode(F.array(*[F.struct(*[(F.col(b) + F.lit(o)).alias(b) for b, o in zip(BOX, offset)]) for offset in _AROUND]))
 
 
 def usable_sites(sites: DataFrame) -> DataFrame:
@@ -109,118 +89,102 @@ def usable_sites(sites: DataFrame) -> DataFrame:
     return sites.where(ok)
 
 
-def site_pairs(points: DataFrame, sites: DataFrame, radius_m: float, keys=READING_KEY,
-               n_sites: int | None = None, site_cols=("tower_id",)) -> DataFrame:
-    """Every (point, site) pair with distance <= radius_m, inclusive.
-
-    ``points`` must carry ``latitude`` and ``longitude`` among its columns.
+def candidate_sites(boxes: DataFrame, sites: DataFrame, edge: float, k: int) -> DataFrame:
+    """Per box an array ``candidates`` of all sites that can be among the k nearest of a point
+    in it, or within an edge's length of one. Boxes without candidates have no row."""
+    top = max(0, math.ceil(math.log2(2.0 / edge)))
+    levels = F.explode(F.array(*map(F.lit, range(top + 1)))).alias("level")
+    placed = usable_sites(sites).select(
+        F.struct(*SITE_COLUMNS).alias("site"), F.array(*_vector(F.col("tower_lat"), F.col("tower_lon"))).alias("at"),
+        *_boxes(F.col("tower_lat"), F.col("tower_lon"), edge)).checkpoint()
+    by_level = placed.select("site", "at", *BOX, levels).select("site", "at", "level", *_coarser(F.col("level")))
+
+    # The finest level at which k sites lie in a box or next to it.
+    reach = (by_level.groupBy("level", *BOX).agg(F.count(F.lit(1)).alias("n"))
+             .select("level", "n", _around().alias("b")).select("level", "n", "b.*").groupBy("level", *BOX)
+             .agg(F.sum("n").alias("n")).where(F.col("n") >= k).drop("n"))
+    boxes = boxes.select(*BOX, F.struct(*BOX).alias("box"))
+    found = (boxes.select("box", *BOX, levels).select("box", "level", *_coarser(F.col("level")))
+             .join(reach, ["level", *BOX]).groupBy("box").agg(F.min("level").alias("level")))
+    # Two levels up, edges are longer than the way to the farthest of those k sites.
+    wide = boxes.join(found, "box", "left").select("box", *BOX, F.least(F.coalesce("level", F.lit(top)) + 2, F.lit(top)).alias("level"))
+    wide = wide.select("box", "level", *_coarser(F.col("level"))).select("box", "level", _around().alias("b")).select("box", "level", "b.*")
+    middle = [(F.col("box")[b] + 0.5) * edge for b in BOX]
+    away = F.sqrt(sum(((F.col("at")[i] - m) * (F.col("at")[i] - m) for i, m in enumerate(middle)), F.lit(0.0)))
+    pairs = wide.join(by_level, ["level", *BOX]).select("box", "site", away.alias("away")).checkpoint()
+
+    nearest = Window.partitionBy("box").orderBy("away")
+    kth = (pairs.select("box", "away", F.row_number().over(nearest).alias("n")).where(F.col("n") <= k)
+           .groupBy("box").agg(F.when(F.count(F.lit(1)) == k, F.max("away")).alias("kth")))
+    corner = edge * math.sqrt(3.0) / 2.0
+    bound = F.greatest(F.col("kth") + 2 * corner, F.lit(edge + corner)) * (1 + 1e-9)
+    return (pairs.join(kth, "box").where(F.col("kth").isNull() | (F.col("away") <= bound))
+            .groupBy("box").agg(F.collect_list("site").alias("candidates")).select("box.*", "candidates"))
+
+
+def with_near_sites(readings: DataFrame, sites: DataFrame, radius_m: float = DEFAULT_RADIUS_M, k: int = 1) -> DataFrame:
+    """``readings`` with ``near``: an array of (distance_m, tower_id, tower_type, freq_band) that
+    holds at least all sites within the radius and the k nearest ones; NULL without sites."""
+    edge = _chord(radius_m) * (1.0 + 1e-9)
+    boxed = readings.select("*", *[b.alias(f"_{name}") for name, b in
+                                   zip(BOX, _boxes(F.col("latitude"), F.col("longitude"), edge))])
+    boxes = boxed.select(*[F.col(f"_{b}").alias(b) for b in BOX]).distinct().checkpoint()
+    found = candidate_sites(boxes, sites, edge, k).checkpoint()
+    size = found.agg(F.count(F.lit(1)) * BYTES_PER_BOX + F.sum(F.size("candidates")) * BYTES_PER_CANDIDATE).first()[0] or 0
+    found = found.select(*[F.col(b).alias(f"_{b}") for b in BOX], "candidates")
+    if size <= BROADCAST_BYTES:
+        found = F.broadcast(found)
+    near = F.transform("candidates", lambda s: F.struct(
+        haversine_m(F.col("latitude"), F.col("longitude"), s["tower_lat"], s["tower_lon"]).alias("distance_m"),
+        s["tower_id"].alias("tower_id"), s["tower_type"].alias("tower_type"), s["freq_band"].alias("freq_band")))
+    return boxed.join(found, [f"_{b}" for b in BOX], "left").select(*readings.columns, near.alias("near"))
+
+
+def with_tower_columns(readings: DataFrame, sites: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """``readings`` with their nearest tower, at any distance, and the number of towers in range.
+
+    Equal distances go to the lowest tower_id. Without towers the columns are NULL and 0.
     """
-    edge = _grid_edge(radius_m)
-    bx, by, bz = _boxes(F.col("latitude"), F.col("longitude"), edge)
-    p = points.select(*keys, *[c for c in ("latitude", "longitude") if c not in keys],
-                      bx.alias("__bx"), by.alias("__by"), bz.alias("__bz"))
-    sx, sy, sz = _boxes(F.col("tower_lat"), F.col("tower_lon"), edge)
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-                        for a, b, c in _OFFSETS])
-    extra = [c for c in site_cols if c != "tower_id"]
-    s = (usable_sites(sites)
-         .select("tower_id", "tower_lat", "tower_lon", *extra,
-                 sx.alias("__sx"), sy.alias("__sy"), sz.alias("__sz"), F.explode(offsets).alias("__o"))
-         .select("tower_id", "tower_lat", "tower_lon", *extra,
-                 (F.col("__sx") + F.col("__o.a")).alias("__bx"),
-                 (F.col("__sy") + F.col("__o.b")).alias("__by"),
-                 (F.col("__sz") + F.col("__o.c")).alias("__bz")))
-    if n_sites is None:
-        n_sites = site_count(sites)
-    if n_sites * len(_OFFSETS) <= BROADCAST_SITE_COPIES:
-        s = F.broadcast(s)
-    d = haversine_m(F.col("latitude"), F.col("longitude"), F.col("tower_lat"), F.col("tower_lon"))
-    return (p.join(s, ["__bx", "__by", "__bz"])
-            .select(*keys, *[c for c in ("latitude", "longitude") if c not in keys],
-                    "tower_id", *extra, d.alias("distance_m"))
-            .where(F.col("distance_m") <= radius_m))
+    nearest = F.array_min("near").alias("nearest")
+    in_range = F.size(F.filter("near", lambda t: t["distance_m"] <= radius_m))
+    return with_near_sites(readings, sites, radius_m).select(
+        *readings.columns, nearest, F.when(F.col("near").isNull(), 0).otherwise(in_range).cast("long")
+        .alias("tower_count_within_500m")).select(
+        *readings.columns, F.col("nearest.tower_id").alias("nearest_tower_id"),
+        F.col("nearest.distance_m").alias("distance_to_nearest_tower"),
+        F.col("nearest.tower_type").alias("nearest_tower_type"),
+        F.col("nearest.freq_band").alias("nearest_tower_freq_band"), "tower_count_within_500m")
+
+
+def _positions(readings: DataFrame, keys) -> DataFrame:
+    return readings.select(*keys, *[c for c in ("latitude", "longitude") if c not in keys])
 
 
 def reading_sites_in_range(readings: DataFrame, sites: DataFrame,
                            radius_m: float = DEFAULT_RADIUS_M, keys=READING_KEY) -> DataFrame:
-    """One row per (reading, tower) within radius_m: the reading key, tower_id, distance_m."""
-    pairs = site_pairs(positions(readings), sites, radius_m, POSITION)
-    return (join_on_keys(_with_position(readings, keys), pairs, POSITION)
-            .select(*keys, "tower_id", "distance_m"))
+    """One row per (reading, tower) within radius_m, inclusive: the reading key, tower_id, distance_m."""
+    near = F.filter("near", lambda t: t["distance_m"] <= radius_m)
+    return (with_near_sites(_positions(readings, keys), sites, radius_m).select(*keys, F.explode(near).alias("t"))
+            .select(*keys, "t.tower_id", "t.distance_m"))
 
 
 def sites_within_radius(readings: DataFrame, sites: DataFrame,
                         radius_m: float = DEFAULT_RADIUS_M, keys=READING_KEY) -> DataFrame:
     """Towers within radius_m of each reading, 0 when none."""
-    counts = (site_pairs(positions(readings), sites, radius_m, POSITION)
-              .groupBy(*POSITION).agg(F.count(F.lit(1)).alias("tower_count_within_500m")))
-    return (join_on_keys(_with_position(readings, keys), counts, POSITION, "left")
-            .select(*keys, F.coalesce("tower_count_within_500m", F.lit(0)).cast("long")
-                    .alias("tower_count_within_500m")))
-
-
-def nearest_sites(readings: DataFrame, sites: DataFrame, k: int = 1, keys=READING_KEY,
-                  site_cols=("tower_id",), radii=SEARCH_RADII_M) -> DataFrame:
-    """The k nearest sites of each reading, ranked 1..k by distance then tower_id.
-
-    No distance cap.  The search runs over distinct positions.  Each round
-    keeps the positions that have at least min(k, number of sites) sites
-    within its radius, which makes their k nearest final; the rest go on to
-    the next, larger radius.  Results are joined back to the readings.
-    """
-    n_sites = site_count(sites)
-    points = positions(readings)
-    pos_cols = [*POSITION, "rank", *site_cols, "distance_m"]
-    schema_cols = [*keys, "rank", *site_cols, "distance_m"]
-    if n_sites == 0:
-        empty = site_pairs(points.limit(0), sites, radii[0], POSITION, 0, site_cols)
-        empty = empty.select(*POSITION, F.lit(1).alias("rank"), *site_cols, "distance_m")
-        return join_on_keys(_with_position(readings, keys), empty, POSITION).select(*schema_cols)
-    need = min(k, n_sites)
-    remaining = points
-    parts = []
-    for i, radius in enumerate(radii):
-        last = i == len(radii) - 1
-        pairs = site_pairs(remaining, sites, radius, POSITION, n_sites, site_cols)
-        order = Window.partitionBy(*POSITION).orderBy("distance_m", "tower_id")
-        whole = Window.partitionBy(*POSITION)
-        ranked = (pairs.select("*", F.row_number().over(order).alias("rank"),
-                               F.count(F.lit(1)).over(whole).alias("__n"))
-                  .where(F.col("rank") <= k))
-        done = ranked if last else ranked.where(F.col("__n") >= need)
-        done = done.select(*pos_cols)
-        if not last:
-            done = done.persist(StorageLevel.MEMORY_AND_DISK)
-        parts.append(done)
-        if last:
-            break
-        remaining = join_on_keys(remaining, done.where(F.col("rank") == 1).select(*POSITION), POSITION,
-                                 "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        if remaining.isEmpty():
-            break
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return (join_on_keys(_with_position(readings, keys), out, POSITION)
-            .select(*keys, F.col("rank").cast("int").alias("rank"), *site_cols, "distance_m"))
+    return with_tower_columns(_positions(readings, keys), sites, radius_m).select(*keys, "tower_count_within_500m")
 
 
 def nearest_site(readings: DataFrame, sites: DataFrame, keys=READING_KEY) -> DataFrame:
-    """Nearest tower of every reading, any distance; ties go to the lowest tower_id.
-
-    Readings are kept with NULL tower columns when there are no towers.
-    """
-    best = nearest_sites(readings, sites, 1, keys, site_cols=("tower_id", "tower_type", "freq_band"))
-    best = best.select(*keys, F.col("tower_id").alias("nearest_tower_id"),
-                       F.col("distance_m").alias("distance_to_nearest_tower"),
-                       F.col("tower_type").alias("nearest_tower_type"),
-                       F.col("freq_band").alias("nearest_tower_freq_band"))
-    return join_on_keys(readings.select(*keys), best, keys, "left")
+    """Nearest tower of every reading, any distance; readings are kept when there are no towers."""
+    return with_tower_columns(_positions(readings, keys), sites).select(
+        *keys, "nearest_tower_id", "distance_to_nearest_tower", "nearest_tower_type", "nearest_tower_freq_band")
 
 
 def rank_sites(readings: DataFrame, sites: DataFrame, k: int = 3, keys=READING_KEY) -> DataFrame:
-    """The k nearest towers of each reading: key, rank, tower_id, distance_m."""
-    return nearest_sites(readings, sites, k, keys).select(*keys, "rank", "tower_id", "distance_m")
+    """The k nearest towers of each reading by distance, then tower_id: key, rank, tower_id, distance_m."""
+    first = F.slice(F.array_sort("near"), 1, k)
+    return (with_near_sites(_positions(readings, keys), sites, k=k).select(*keys, F.posexplode(first).alias("place", "t"))
+            .select(*keys, (F.col("place") + 1).cast("int").alias("rank"), "t.tower_id", "t.distance_m"))
 
 
 def site_serving_summary(nearest_with_cells: DataFrame, sites: DataFrame) -> DataFrame:

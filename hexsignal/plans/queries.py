@@ -2,17 +2,20 @@
 
 Each function takes a SparkSession and the folder holding the input tables
 (``signal_points``, ``tower_sites``, ``score_requests``, ``model_versions``)
-and returns a DataFrame.  Jobs that write tables write them into the folder's
-workspace (see :class:`hexsignal.plans.signal_jobs.SignalJobs`).
+and returns a DataFrame.  Jobs that write tables publish them in a folder that
+belongs to the input folder (see :class:`hexsignal.plans.signal_jobs.SignalJobs`).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hexsignal.functions.hexgrid import cell_geojson, cell_id_to_hex, parse_cell_hex, with_cell_ids
+from hexsignal.operators import areas as A
 from hexsignal.operators import cells as C
 from hexsignal.operators import coverage as V
 from hexsignal.operators import model as M
@@ -20,6 +23,7 @@ from hexsignal.operators import readings as R
 from hexsignal.operators import spatial as S
 from hexsignal.plans.signal_jobs import SignalJobs
 from hexsignal.sources import tables as TB
+from hexsignal.sources.catalog import DEFAULT_SCHEMA, SESSION_CATALOG
 from hexsignal.streaming import jobs as STREAM
 
 KEY = R.READING_KEY
@@ -39,7 +43,7 @@ def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Dropped upload rows with their reason, also written to a quarantine table."""
     jobs = _jobs(spark, folder)
-    return TB.overwrite_table(jobs.rejected(), jobs.path("quarantine_readings"))
+    return jobs.publish("quarantine_readings", jobs.rejected())
 
 
 def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,11 +60,12 @@ def reading_sites_in_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_site(spark: SparkSession, folder: str) -> DataFrame:
-    return _jobs(spark, folder).nearest()
+    return _jobs(spark, folder).with_towers().select(
+        *KEY, "nearest_tower_id", "distance_to_nearest_tower", "nearest_tower_type", "nearest_tower_freq_band")
 
 
 def sites_within_radius(spark: SparkSession, folder: str) -> DataFrame:
-    return _jobs(spark, folder).tower_counts()
+    return _jobs(spark, folder).with_towers().select(*KEY, "tower_count_within_500m")
 
 
 def rank_sites(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,9 +83,7 @@ def reading_time_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_reading_defaults(spark: SparkSession, folder: str) -> DataFrame:
-    jobs = _jobs(spark, folder)
-    with_counts = S.join_on_keys(jobs.deduped(), jobs.tower_counts(), KEY, "left")
-    return R.fill_reading_defaults(with_counts)
+    return R.fill_reading_defaults(_jobs(spark, folder).with_towers())
 
 
 def enriched_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +100,7 @@ def site_serving_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_clean_readings(spark: SparkSession, folder: str) -> DataFrame:
-    jobs = _jobs(spark, folder)
-    return STREAM.stream_clean_readings(spark, folder, jobs.path("stream"))
+    return STREAM.stream_clean_readings(spark, folder, _jobs(spark, folder).published_path("stream"))
 
 
 # -- cells --------------------------------------------------------------------
@@ -134,7 +136,7 @@ def dominant_cell_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_cell_split(spark: SparkSession, folder: str) -> DataFrame:
-    return _jobs(spark, folder).labels()
+    return _jobs(spark, folder).assign_cell_split()
 
 
 def split_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,6 +205,19 @@ def tower_listing(spark: SparkSession, folder: str) -> DataFrame:
     return TB.read_sites(spark, folder).orderBy("tower_id")
 
 
+# -- areas ------------------------------------------------------------------------
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected areas of weak signal; publishes each weak cell's gap as ``gap_cells``."""
+    jobs = _jobs(spark, folder)
+    return A.coverage_gaps(jobs.cells(), jobs.publish("gap_cells", A.gap_cells(jobs.cells())))
+
+
+def coverage_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured coverage at every H3 resolution from 10 to 0."""
+    return A.coverage_pyramid(_jobs(spark, folder).cells())
+
+
 # -- coverage map (Champion predictions on holdout cells) ----------------------
 
 def _view(jobs: SignalJobs) -> DataFrame:
@@ -271,7 +286,7 @@ def coverage_metrics_by_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_coverage_map(spark: SparkSession, folder: str) -> DataFrame:
     jobs = _jobs(spark, folder)
-    return V.export_coverage(_view(jobs), jobs.path("coverage_map_json"))
+    return V.export_coverage(_view(jobs), jobs.published_path("coverage_map_json"))
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,7 +341,7 @@ def promote_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Champion alias per registered model name; writes the alias table."""
     jobs = _jobs(spark, folder)
     aliases = M.promote_latest(jobs.registered_versions())
-    return TB.overwrite_table(aliases, jobs.path("model_aliases"))
+    return jobs.publish("model_aliases", aliases)
 
 
 def score_requested_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,12 +374,17 @@ def run_signal_jobs(spark: SparkSession, folder: str) -> DataFrame:
 def publish_feature_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Full copy of the feature table, range-partitioned and sorted by key, published
     as a new version that readers switch to once complete."""
-    jobs = _jobs(spark, folder)
-    feats = jobs.features()
-    ordered = feats.repartitionByRange(C.CELL).sortWithinPartitions(C.CELL)
-    root = jobs.path("feature_snapshot")
-    TB.publish_version(ordered, root)
-    return TB.read_current(spark, root)
+    return _jobs(spark, folder).publish_feature_snapshot()
+
+
+def named_signal_tables(spark: SparkSession, folder: str, schema: str = DEFAULT_SCHEMA,
+                        catalog: str = SESSION_CATALOG) -> DataFrame:
+    """Save the tower, feature, label and prediction tables under plain names in a catalog
+    and schema; one row per table with its row count and columns, as read back by name."""
+    counts = [table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
+                        F.array(*map(F.lit, table.columns)).alias("column_names"))
+              for name, table in _jobs(spark, folder).save_named_tables(schema, catalog).items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def sync_feature_changes(spark: SparkSession, folder: str,
@@ -388,8 +408,8 @@ def sync_feature_changes(spark: SparkSession, folder: str,
 
 def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     jobs = _jobs(spark, folder)
-    snapshot = TB.read_current(spark, jobs.path("feature_snapshot"))
+    snapshot = jobs.published("feature_snapshot")
     if snapshot is None:
-        snapshot = publish_feature_snapshot(spark, folder)
+        snapshot = jobs.publish_feature_snapshot()
     _, model, lookup, _ = jobs.champion()
-    return STREAM.score_request_stream(spark, folder, jobs.path("stream"), model, lookup, snapshot)
+    return STREAM.score_request_stream(spark, folder, jobs.published_path("stream"), model, lookup, snapshot)

@@ -1,18 +1,19 @@
 """The chained signal-coverage jobs over one input folder.
 
 ``SignalJobs`` runs the feature build, training and holdout scoring in order
-and writes their tables (``enriched_readings``, ``signal_features``,
-``signal_observations``, ``cell_towers``, ``signal_predictions``, the model
-registry) into a workspace folder derived from the input files.  Each table is
-built once and read back afterwards: this cuts lineage, lets later jobs and
-reruns reuse it, and means a lost executor recomputes at most one stage.
+and publishes their tables (``signal_features``, ``signal_observations``,
+``cell_towers``, ``signal_predictions``) and models in a folder that stays when
+inputs or code change; every run replaces the tables' rows and columns.
+
+Intermediate tables lie in a workspace derived from readings, towers and code.
+Each is built once and read back afterwards: this cuts lineage, lets later jobs
+reuse it, and means a lost executor recomputes at most one stage.
 """
 
 from __future__ import annotations
 
 import hashlib
 import pathlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,16 @@ from hexsignal.operators import model as M
 from hexsignal.operators import readings as R
 from hexsignal.operators import spatial as S
 from hexsignal.sources import tables as T
+from hexsignal.sources.catalog import save_named_table
 
 
 def _code_digest() -> str:
+    """Digest of the packages that the intermediate tables depend on."""
     root = pathlib.Path(__file__).resolve().parents[1]
     h = hashlib.sha1()
-    for p in sorted(root.rglob("*.py")):
-        h.update(p.read_bytes())
+    for package in ("functions", "operators", "plans", "sources"):
+        for p in sorted((root / package).glob("*.py")):
+            h.update(p.read_bytes())
     return h.hexdigest()[:10]
 
 
@@ -53,7 +57,6 @@ class SignalJobs:
         tag = CODE_DIGEST + ("" if uploaded_before is None else "-before-" +
                              hashlib.sha1(uploaded_before.encode()).hexdigest()[:8])
         self.work = f"{base}/{tag}"
-        self.shared = base
         self.lasting = work or T.lasting_folder(spark, folder)
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(T.shared_root(spark))
@@ -79,17 +82,27 @@ class SignalJobs:
         return f"{self.work}/{name}"
 
     def _table(self, name: str, build) -> DataFrame:
-        """Read table ``name`` if complete, else build, write and read it."""
-        target = self.path(name)
-        if T.path_exists(self.spark, f"{target}/_SUCCESS"):
-            return self.spark.read.parquet(target)
-        staging = f"{target}.{uuid.uuid4().hex}.staging"
-        build().write.mode("overwrite").parquet(staging)
-        fs, src = T._fs(self.spark, staging)
-        _, dst = T._fs(self.spark, target)
-        if not fs.exists(dst):
-            fs.rename(src, dst)
-        return self.spark.read.parquet(target)
+        """Read intermediate table ``name`` if it was built, else build it.
+
+        The name points at a complete copy only, so a build that stopped half-way is never read.
+        """
+        stored = T.read_current(self.spark, self.path(name))
+        if stored is None:
+            T.publish_version(build(), self.path(name))
+            stored = T.read_current(self.spark, self.path(name))
+        return stored
+
+    # -- published tables ---------------------------------------------------
+    def published_path(self, name: str) -> str:
+        return f"{self.lasting}/{name}"
+
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace the published table's rows and columns, and return a reader over it."""
+        T.publish_version(df, self.published_path(name))
+        return self.published(name)
+
+    def published(self, name: str) -> DataFrame | None:
+        return T.read_current(self.spark, self.published_path(name))
 
     # -- readings ---------------------------------------------------------
     def clean(self) -> DataFrame:
@@ -104,56 +117,49 @@ class SignalJobs:
     def with_cells(self) -> DataFrame:
         return self._table("readings_with_cells", lambda: with_cell_ids(self.deduped()))
 
-    def nearest(self) -> DataFrame:
-        return self._table("nearest_site", lambda: S.nearest_site(self.deduped(), self.sites()))
-
-    def tower_counts(self) -> DataFrame:
-        return self._table("tower_counts", lambda: S.sites_within_radius(self.deduped(), self.sites()))
+    def with_towers(self) -> DataFrame:
+        """Readings with their cell, nearest tower and towers in range."""
+        return self._table("readings_with_towers", lambda: S.with_tower_columns(self.with_cells(), self.sites()))
 
     def enriched(self) -> DataFrame:
         """Per-reading model inputs before roll-up."""
-        def build():
-            keys = R.READING_KEY
-            base = self.with_cells()
-            near = self.nearest()
-            counts = self.tower_counts()
-            hour, weekday = R.time_parts(F.col("timestamp"))
-            joined = S.join_on_keys(S.join_on_keys(base, near, keys, "left"), counts, keys, "left")
-            return joined.select(
-                *keys, "rsrp", "h3_index", "distance_to_nearest_tower",
-                F.coalesce("tower_count_within_500m", F.lit(0)).cast("long").alias("tower_count_within_500m"),
-                R.code_of(F.col("network_type"), R.NETWORK_TYPE_CODES).alias("network_type_enc"),
-                R.code_of(F.col("nearest_tower_type"), R.TOWER_TYPE_CODES).alias("nearest_tower_type_enc"),
-                R.code_of(F.col("nearest_tower_freq_band"), R.FREQ_BAND_CODES).alias("nearest_tower_freq_band_enc"),
-                hour.alias("hour_of_day"), weekday.alias("day_of_week"),
-                F.coalesce("wifi_rssi", F.lit(0.0)).alias("wifi_rssi_filled"),
-                "nearest_tower_id",
-            )
-        return self._table("enriched_readings", build)
+        return R.model_inputs(self.with_towers())
 
     # -- cells --------------------------------------------------------------
     def cells(self) -> DataFrame:
         """One row per cell: key, 11 features, label and split."""
         return self._table("cells", lambda: C.rollup_cells(self.enriched()))
 
+    def features(self) -> DataFrame:
+        return self.cells().select(C.CELL, *C.FEATURES)
+
+    def labels(self) -> DataFrame:
+        return C.label_table(self.cells())
+
     def build_signal_features(self) -> DataFrame:
-        """Write the feature, label and tower tables; return the cell rows."""
+        """Publish the feature, label and tower tables; return the cell rows."""
         cells = self.cells()
-        # A build that stopped between two tables is done again as a whole.
-        tables = ("signal_features", "signal_observations", "cell_towers")
-        if not all(T.path_exists(self.spark, f"{self.path(t)}/_SUCCESS") for t in tables):
-            T.write_feature_table(cells, self.path("signal_features"), [C.CELL], C.FEATURES)
-            T.overwrite_table(C.label_table(cells), self.path("signal_observations"))
-            T.overwrite_table(self.sites(), self.path("cell_towers"))
+        T.check_unique_key(cells, [C.CELL])
+        self.publish("signal_features", self.features())
+        self.publish("signal_observations", self.labels())
+        self.publish("cell_towers", self.sites())
         return cells
 
-    def features(self) -> DataFrame:
-        self.build_signal_features()
-        return self.spark.read.parquet(self.path("signal_features"))
+    def assign_cell_split(self) -> DataFrame:
+        """Publish the label table."""
+        return self.publish("signal_observations", self.labels())
 
-    def labels(self) -> DataFrame:
-        self.build_signal_features()
-        return self.spark.read.parquet(self.path("signal_observations"))
+    def publish_feature_snapshot(self, features: DataFrame | None = None) -> DataFrame:
+        """Publish features sorted by key, for keyed reads by the scoring service."""
+        features = self.features() if features is None else features
+        return self.publish("feature_snapshot", features.repartitionByRange(C.CELL).sortWithinPartitions(C.CELL))
+
+    def save_named_tables(self, schema: str, catalog: str) -> dict[str, DataFrame]:
+        """Save towers, features, labels and holdout predictions by name; returns them as read by name."""
+        tables = {"cell_towers": self.sites(), "signal_features": self.features(),
+                  "signal_observations": self.labels(), "signal_predictions": self.score_holdout_cells()}
+        T.check_unique_key(tables["signal_features"], [C.CELL])
+        return {name: save_named_table(df, name, schema, catalog) for name, df in tables.items()}
 
     # -- model --------------------------------------------------------------
     def registry(self) -> M.Registry:
@@ -174,7 +180,7 @@ class SignalJobs:
         val = rows.where(F.col("part") == "validation")
         model = M.train_regressor(fit, C.FEATURES, C.LABEL, params)
         metrics = M.evaluate(model, val)
-        lookup = M.FeatureLookup(table=self.path("signal_features"))
+        lookup = M.FeatureLookup(table=self.published_path("signal_features"))
         reg = self.registry()
         version = reg.register(M.MODEL_NAME, model, lookup, metrics)
         reg.promote_latest()
@@ -204,9 +210,7 @@ class SignalJobs:
             holdout = C.select_split(self.labels(), "holdout")
             scored = M.score_cells(model, holdout, self.features(), lookup)
             return scored.select(C.CELL, C.LABEL, *C.FEATURES, "prediction")
-        out = self._table(name, build)
-        T.overwrite_table(out, self.path("signal_predictions"))
-        return out
+        return self.publish("signal_predictions", self._table(name, build))
 
     def score_requested_cells(self, requests: DataFrame | None = None) -> DataFrame:
         """One prediction per distinct (request_id, position), in request order."""

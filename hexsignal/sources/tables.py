@@ -182,12 +182,16 @@ def publish_version(df: DataFrame, root: str) -> str:
     return version
 
 
+def current_folder(spark: SparkSession, root: str) -> str | None:
+    """Folder of the version ``root`` currently points at, or None."""
+    version = _read_text(spark, f"{root.rstrip('/')}/_CURRENT")
+    return None if version is None else f"{root.rstrip('/')}/{version}"
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """Reader over the version ``root`` currently points at, or None."""
-    version = _read_text(spark, f"{root.rstrip('/')}/_CURRENT")
-    if version is None:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/{version}")
+    folder = current_folder(spark, root)
+    return None if folder is None else spark.read.parquet(folder)
 
 
 # ---------------------------------------------------------------------------
@@ -205,30 +209,38 @@ def shared_root(spark: SparkSession) -> str:
     return str(own).rstrip("/").rsplit("/", 1)[0] if own else spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def home(spark: SparkSession) -> str:
+    """Folder for tables, models and stream state that are kept: the one that the setting
+    ``spark.hexsignal.home`` names, else one below the shared folder."""
+    return spark.conf.get("spark.hexsignal.home", f"{shared_root(spark)}/hexsignal").rstrip("/")
+
+
 def lasting_folder(spark: SparkSession, folder: str) -> str:
-    """Folder for what outlives changes of the input tables in ``folder``, such as its models."""
+    """Folder for what outlives changes of the input tables in ``folder``: its published tables,
+    models and stream state."""
     name = os.path.abspath(folder) if "://" not in folder else folder.rstrip("/")
-    return f"{shared_root(spark)}/hexsignal/lasting-{hashlib.sha1(name.encode()).hexdigest()[:16]}"
+    return f"{home(spark)}/lasting-{hashlib.sha1(name.encode()).hexdigest()[:16]}"
+
+
+#: Inputs that the stored intermediate tables are made from.
+READING_INPUTS = ("signal_points", "tower_sites")
 
 
-def input_fingerprint(spark: SparkSession, folder: str, names=tuple(INPUT_SCHEMAS)) -> str:
-    """Digest of input file names, sizes and times, so derived tables are rebuilt
-    whenever an input changes."""
+def input_fingerprint(spark: SparkSession, folder: str, names=READING_INPUTS) -> str:
+    """Digest of the input files' names, their sizes and the time of the last change, so that
+    intermediate tables are rebuilt when readings or towers change and kept when others do."""
     parts = [os.path.abspath(folder) if "://" not in folder else folder]
     for name in names:
         fs, p = _fs(spark, table_path(folder, name))
         if fs.exists(p):
-            st = fs.getFileStatus(p)
-            if st.isDirectory():
-                for child in fs.listStatus(p):
-                    parts.append(f"{child.getPath().getName()}:{child.getLen()}:{child.getModificationTime()}")
-            else:
-                parts.append(f"{name}:{st.getLen()}:{st.getModificationTime()}")
+            files = sorted(spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(folder, name)).inputFiles())
+            parts += [name, *files, str(fs.getContentSummary(p).getLength()),
+                      str(fs.getFileStatus(p).getModificationTime())]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 def workspace(spark: SparkSession, folder: str) -> str:
-    """Folder holding the tables derived from one input folder."""
+    """Folder holding the intermediate tables derived from one input folder."""
     return f"{shared_root(spark)}/hexsignal/{input_fingerprint(spark, folder)}"
 
 

@@ -22,4 +22,4 @@ def test_versions_go_on_after_new_requests(spark, tmp_path):
         assert jobs.registry().register(M.MODEL_NAME, model, M.FeatureLookup(table=""), {}) == version
         jobs.registry().promote_latest()
         assert SignalJobs(spark, folder).champion()[0] == version
-    assert len(paths) == 2
+    assert len(paths) == 1                          # new requests rebuild no table

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from hexsignal.operators import spatial as S
 from hexsignal.sources.tables import SITE_SCHEMA
@@ -61,3 +62,31 @@ def test_no_sites_keeps_readings(spark):
     pts, sites_df, _ = _fixture(spark, n_points=5)
     out = S.nearest_site(pts, sites_df.limit(0)).collect()
     assert len(out) == 7 and all(r["nearest_tower_id"] is None for r in out)
+
+
+@pytest.mark.parametrize("broadcast_bytes", (S.BROADCAST_BYTES, 0))
+def test_towers_all_over_the_globe(spark, monkeypatch, broadcast_bytes):
+    # Points near and far from towers, at the poles and on both sides of the date line.
+    monkeypatch.setattr(S, "BROADCAST_BYTES", broadcast_bytes)
+    rng = np.random.default_rng(8)
+    sites = [(k, float(a), float(b), "macro", None) for k, (a, b) in enumerate(zip(rng.uniform(-80, 80, 40), rng.uniform(-180, 180, 40)))]
+    sites += [(100 + k, 50.0 + k * 0.003, 179.9995, "macro", None) for k in range(5)]
+    points = [(float(a), float(b)) for a, b in zip(rng.uniform(-90, 90, 60), rng.uniform(-180, 180, 60))]
+    points += [(90.0, 0.0), (-90.0, 10.0), (50.001, -179.9995), (50.004, 180.0), (50.0, 179.9995)]
+    readings = spark.createDataFrame([(k, *p) for k, p in enumerate(points)], "timestamp long, latitude double, longitude double")
+    table = spark.createDataFrame(sites, SITE_SCHEMA)
+    for k in (1, 3):
+        got = {}
+        for r in S.rank_sites(readings, table, k).collect():
+            got.setdefault(r["timestamp"], []).append((r["rank"], r["distance_m"]))
+        for i, p in enumerate(points):
+            want = sorted(_haversine(*p, s[1], s[2]) for s in sites)[:k]
+            assert np.allclose([d for _, d in sorted(got[i])], want, rtol=1e-9, atol=1e-6)
+    in_range = S.reading_sites_in_range(readings, table).collect()
+    assert len(in_range) == sum(_haversine(*p, s[1], s[2]) <= 500 for p in points for s in sites) > 3
+
+
+def test_fewer_towers_than_ranks(spark):
+    pts, sites_df, sites = _fixture(spark, n_points=5)
+    few = sites_df.where(f"tower_id < {sites[2][0]}")
+    assert S.rank_sites(pts, few, 3).count() == 2 * pts.count()
