@@ -18,9 +18,11 @@ from hexsignal.functions.hexgrid import cell_geojson, cell_id_to_hex, parse_cell
 from hexsignal.operators import areas as A
 from hexsignal.operators import cells as C
 from hexsignal.operators import coverage as V
+from hexsignal.operators import history as H
 from hexsignal.operators import model as M
 from hexsignal.operators import readings as R
 from hexsignal.operators import spatial as S
+from hexsignal.operators import unseen_areas as U
 from hexsignal.plans.signal_jobs import SignalJobs
 from hexsignal.sources import tables as TB
 from hexsignal.sources.catalog import DEFAULT_SCHEMA, SESSION_CATALOG
@@ -218,6 +220,24 @@ def coverage_pyramid(spark: SparkSession, folder: str) -> DataFrame:
     return A.coverage_pyramid(_jobs(spark, folder).cells())
 
 
+# -- history ----------------------------------------------------------------------
+
+def cell_signal_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cell's mean signal per week, with the change since its previous measured week."""
+    return H.cell_signal_trend(_jobs(spark, folder).with_cells())
+
+
+def cell_sketch_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated occupied cells per day, week and month, from one published sketch per day (``cell_sketches``)."""
+    jobs = _jobs(spark, folder)
+    return H.cell_sketch_rollup(jobs.publish("cell_sketches", H.daily_cell_sketches(jobs.with_cells())))
+
+
+def reading_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many readings arrived late on each upload day, and how late."""
+    return H.reading_freshness(H.first_arrivals(_jobs(spark, folder).raw()))
+
+
 # -- coverage map (Champion predictions on holdout cells) ----------------------
 
 def _view(jobs: SignalJobs) -> DataFrame:
@@ -369,6 +389,17 @@ def run_signal_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return _jobs(spark, folder).run_signal_jobs()
 
 
+def spatial_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Model error in areas left out of its fit, per fold of areas."""
+    return U.spatial_validation(_jobs(spark, folder).cells())
+
+
+def predict_unmeasured_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Signal estimates for requested cells without readings, and for holdout cells."""
+    jobs = _jobs(spark, folder)
+    return U.predict_unmeasured_cells(jobs.labels(), parse_cell_ids(spark, folder), jobs.sites())
+
+
 # -- snapshot publishing and streams -------------------------------------------------
 
 def publish_feature_snapshot(spark: SparkSession, folder: str) -> DataFrame:
