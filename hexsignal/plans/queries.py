@@ -420,21 +420,11 @@ def named_signal_tables(spark: SparkSession, folder: str, schema: str = DEFAULT_
 
 def sync_feature_changes(spark: SparkSession, folder: str,
                          cutoff: str = "2026-03-01T00:00:00Z") -> DataFrame:
-    """Cells whose features changed once late uploads arrived, applied to the
-    published snapshot as an upsert."""
-    from hexsignal.plans.snapshots import apply_changes, feature_changes
-
-    old_jobs = SignalJobs(spark, folder, uploaded_before=cutoff)
-    new_jobs = _jobs(spark, folder)
-    old = old_jobs.features()
-    new = new_jobs.features()
-    root = new_jobs.path("synced_snapshot")
-    TB.publish_version(old.repartitionByRange(C.CELL).sortWithinPartitions(C.CELL), root)
-    changes = feature_changes(old, new)
-    published = TB.read_current(spark, root)
-    TB.publish_version(apply_changes(published, changes)
-                       .repartitionByRange(C.CELL).sortWithinPartitions(C.CELL), root)
-    return changes
+    """Cells whose features changed through uploads since ``cutoff``, merged into the
+    snapshot that scoring reads. That snapshot is first published as of the cutoff."""
+    jobs = _jobs(spark, folder)
+    jobs.publish_feature_snapshot(SignalJobs(spark, folder, uploaded_before=cutoff).features())
+    return jobs.sync_feature_snapshot(cutoff)
 
 
 def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:

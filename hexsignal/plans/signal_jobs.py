@@ -24,6 +24,7 @@ from hexsignal.operators import coverage as V
 from hexsignal.operators import model as M
 from hexsignal.operators import readings as R
 from hexsignal.operators import spatial as S
+from hexsignal.plans.snapshots import apply_changes, feature_changes
 from hexsignal.sources import tables as T
 from hexsignal.sources.catalog import save_named_table
 
@@ -154,6 +155,20 @@ class SignalJobs:
         features = self.features() if features is None else features
         return self.publish("feature_snapshot", features.repartitionByRange(C.CELL).sortWithinPartitions(C.CELL))
 
+    def sync_feature_snapshot(self, uploaded_since: str) -> DataFrame:
+        """Merge what uploads since an instant changed into the published snapshot; returns the changes.
+
+        Only cells that such an upload touches are computed again, from all their readings.
+        """
+        late = self.raw().where(F.col("ED_UPLOADED_AT") >= F.to_timestamp(F.lit(uploaded_since)))
+        touched = with_cell_ids(R.clean_readings(late)).select(C.CELL).distinct().checkpoint()
+        readings = self.with_cells().join(touched, C.CELL, "left_semi")
+        fresh = C.rollup_cells(R.model_inputs(S.with_tower_columns(readings, self.sites())))
+        snapshot = self.published("feature_snapshot")
+        changes = feature_changes(snapshot.join(touched, C.CELL, "left_semi"), fresh).checkpoint()
+        self.publish_feature_snapshot(apply_changes(snapshot, changes))
+        return changes
+
     def save_named_tables(self, schema: str, catalog: str) -> dict[str, DataFrame]:
         """Save towers, features, labels and holdout predictions by name; returns them as read by name."""
         tables = {"cell_towers": self.sites(), "signal_features": self.features(),

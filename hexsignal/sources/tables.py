@@ -145,7 +145,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_pointer(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: to a side name, then rename over."""
     fs, target = _fs(spark, path)
     jvm = spark._jvm
@@ -162,7 +162,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(fs.makeQualified(side), fs.makeQualified(target), options)
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_pointer(spark: SparkSession, path: str) -> str | None:
     fs, target = _fs(spark, path)
     if not fs.exists(target):
         return None
@@ -178,13 +178,13 @@ def publish_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new complete version under ``root`` and switch to it."""
     version = f"v-{uuid.uuid4().hex}"
     df.write.parquet(f"{root.rstrip('/')}/{version}")
-    _write_text(df.sparkSession, f"{root.rstrip('/')}/_CURRENT", version)
+    write_pointer(df.sparkSession, f"{root.rstrip('/')}/_CURRENT", version)
     return version
 
 
 def current_folder(spark: SparkSession, root: str) -> str | None:
     """Folder of the version ``root`` currently points at, or None."""
-    version = _read_text(spark, f"{root.rstrip('/')}/_CURRENT")
+    version = read_pointer(spark, f"{root.rstrip('/')}/_CURRENT")
     return None if version is None else f"{root.rstrip('/')}/{version}"
 
 

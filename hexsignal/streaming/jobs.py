@@ -7,69 +7,76 @@ through sinks that make a restart neither lose nor repeat rows.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexsignal.functions.hexgrid import parse_cell_hex
+from hexsignal.operators import history as H
 from hexsignal.operators import model as M
 from hexsignal.operators import readings as R
 from hexsignal.sources import tables as T
 
 
-STATE_BUCKETS = 64
-
-
-def _bucket() -> "F.Column":
-    return F.pmod(F.hash(*[F.col(k) for k in R.READING_KEY]), F.lit(STATE_BUCKETS))
-
-
-def _apply_clean_batch(state_root: str, quarantine_root: str):
-    """foreachBatch upsert: merge the batch's survivors into the clean table.
+class CleanReadings:
+    """The table of clean readings that a stream keeps, one folder per UTC date of reading.
 
-    The clean table is partitioned into key-hash buckets.  A batch reads only
-    the buckets its keys fall in, keeps the survivor per key over (those rows +
-    the batch), and overwrites just those buckets.  The merge is idempotent, so
-    a batch replayed after a failure gives the same table; a marker per batch
-    id skips batches already applied.
+    A pointer file names the current folder of each date and the last batch that went in.
+    A batch writes new folders for the dates it touches and then replaces the pointer in one
+    rename, so a crash at any moment leaves the table as it was before or after the batch.
     """
-    table = f"{state_root}/table"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = f"{state_root}/_batches/{batch_id}"
-        if T.path_exists(spark, marker):
-            return
-        R.rejected_readings(batch).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-        fresh = R.dedupe_readings(R.clean_readings(batch)).withColumn("bucket", _bucket()).checkpoint()
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self._pointer = spark, root, f"{root}/_CURRENT"
+        #: Date text to folder below the root; as many entries as there are dates.
+        self.days: dict[str, str] = {}
+        self.last_batch = -1
+        state = T.read_pointer(spark, self._pointer)
+        if state:
+            state = json.loads(state)
+            self.days, self.last_batch = state["days"], state["last_batch"]
+
+    def read(self, days=None) -> DataFrame:
+        """The readings of some dates, or of all."""
+        folders = [f"{self.root}/{folder}" for day, folder in sorted(self.days.items()) if days is None or day in days]
+        empty = R.clean_readings(self.spark.createDataFrame([], T.RAW_READING_SCHEMA))
+        return self.spark.read.schema(empty.schema).parquet(*folders) if folders else empty
+
+    def merge(self, readings: DataFrame, batch_id: int) -> None:
+        """Add clean readings, keeping the survivor per position and time."""
+        day = F.coalesce(H.utc_date(F.col("timestamp")).cast("string"), F.lit("none")).alias("day")
+        fresh = R.dedupe_readings(readings).checkpoint()
+        touched = {r.day for r in fresh.select(day).distinct().collect()}
         if touched:
-            merged = fresh
-            if T.path_exists(spark, table):
-                current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-                merged = current.unionByName(fresh)
-            # checkpointed so the buckets being replaced are not read while written
-            out = R.dedupe_readings(merged.drop("bucket")).withColumn("bucket", _bucket()).checkpoint()
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(table))
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(marker)
-    return apply
+            # Uploads are at most some days late, so few dates are read and written again.
+            merged = R.dedupe_readings(self.read(touched).unionByName(fresh)).select("*", day)
+            folder = f"batch-{batch_id}-{uuid.uuid4().hex}"
+            merged.write.partitionBy("day").parquet(f"{self.root}/{folder}")
+            self.days |= {d: f"{folder}/day={d}" for d in touched}
+        self.last_batch = batch_id
+        T.write_pointer(self.spark, self._pointer, json.dumps({"days": self.days, "last_batch": batch_id}))
 
 
 def stream_clean_readings(spark: SparkSession, folder: str, work: str,
                           max_files_per_trigger: int = 1) -> DataFrame:
     """Clean and collapse readings continuously; returns the clean table after
-    all available uploads are processed."""
+    all available uploads are processed. Dropped rows go to a quarantine table."""
+    root = f"{work}/readings_by_date"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table = CleanReadings(batch.sparkSession, root)
+        if batch_id > table.last_batch:                       # else replayed after it went in
+            R.rejected_readings(batch).write.mode("overwrite").parquet(f"{root}/_dropped/batch={batch_id}")
+            table.merge(R.clean_readings(batch), batch_id)
+
     source = T.read_table_stream(spark, folder, "signal_points", maxFilesPerTrigger=max_files_per_trigger)
-    state_root = f"{work}/clean_readings"
-    query = (source.writeStream
-             .foreachBatch(_apply_clean_batch(state_root, f"{work}/quarantine"))
-             .option("checkpointLocation", f"{work}/checkpoints/clean_readings")
+    query = (source.writeStream.foreachBatch(apply)
+             .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    table = f"{state_root}/table"
-    if not T.path_exists(spark, table):
-        return R.dedupe_readings(R.clean_readings(spark.createDataFrame([], T.RAW_READING_SCHEMA)))
-    return spark.read.parquet(table).select(*R.CLEAN_COLUMNS)
+    return CleanReadings(spark, root).read()
 
 
 def score_request_stream(spark: SparkSession, folder: str, work: str, model, lookup: M.FeatureLookup,
