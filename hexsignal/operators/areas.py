@@ -1,4 +1,5 @@
-"""Coverage by area: connected gaps of weak signal, and roll-ups to coarser cells."""
+"""Coverage by area: connected gaps of weak signal, roll-ups to coarser cells, and areas
+large enough that no single device can be recognised in them."""
 
 from __future__ import annotations
 
@@ -54,3 +55,32 @@ def coverage_pyramid(cells: DataFrame, finest: int = 10) -> DataFrame:
         level.select(F.lit(finest - k).alias("resolution"), CELL, "n_cells", "measurement_count",
                      (F.col("total") / F.col("measurement_count")).alias(LABEL), F.col("lowest").alias("min_avg_rsrp"))
         for k, level in enumerate(levels)])
+
+
+FEWEST_DEVICES = 5
+
+
+def anonymous_coverage(readings: DataFrame, devices: DataFrame, fewest: int = FEWEST_DEVICES, finest: int = 10) -> DataFrame:
+    """Measured coverage per area, each as small as it can be with readings of ``fewest`` devices.
+
+    ``readings`` have a cell and a signal, ``devices`` are pairs (h3_index, device). From the
+    finest resolution on, areas with enough devices are released and the cells of all others
+    join the next coarser area. Cells that stay short of devices at resolution 0 never appear.
+    """
+    waiting = devices.select(CELL, "device").distinct().checkpoint()
+    released = []
+    for resolution in range(finest, -1, -1):
+        area = cell_parent(F.col(CELL), resolution)
+        # Pairs are distinct per cell; across an area's cells a device still counts once.
+        enough = (waiting.select(area.alias("area"), "device").distinct().groupBy("area")
+                  .agg(F.count(F.lit(1)).alias("n_devices")).where(F.col("n_devices") >= fewest))
+        placed = waiting.withColumn("area", area).join(enough, "area", "left").checkpoint()
+        released.append(placed.where("n_devices is not null").select(CELL, "area", "n_devices").distinct()
+                        .withColumn("resolution", F.lit(resolution)))
+        waiting = placed.where("n_devices is null").select(CELL, "device")
+        if waiting.isEmpty():
+            break
+    cells = readings.groupBy(CELL).agg(F.count(F.lit(1)).alias("n"), F.sum("rsrp").alias("total"))
+    return (reduce(DataFrame.unionByName, released).join(cells, CELL).groupBy(F.col("area").alias(CELL), "resolution").agg(
+        F.first("n_devices").alias("n_devices"), F.count(F.lit(1)).alias("n_cells"), F.sum("n").alias("n_readings"),
+        (F.sum("total") / F.sum("n")).alias(LABEL)))

@@ -79,6 +79,13 @@ def clean_readings(raw: DataFrame) -> DataFrame:
                      & valid_position(F.col("latitude"), F.col("longitude")))
 
 
+def reading_devices(raw: DataFrame) -> DataFrame:
+    """(latitude, longitude, device) of every upload row that cleaning keeps, each once."""
+    kept = raw.where(parsed_rsrp(F.col(RAW_RSRP)).isNotNull() & valid_position(F.col("LATITUDE"), F.col("LONGITUDE")))
+    return kept.select(F.col("LATITUDE").alias("latitude"), F.col("LONGITUDE").alias("longitude"),
+                       F.col("ED_DEVICE_ID").alias("device")).distinct()
+
+
 def rejected_readings(raw: DataFrame) -> DataFrame:
     """Upload rows that cleaning drops, with the reason ('rsrp' first, then
     'position'), so bad uploads can be traced to their devices."""

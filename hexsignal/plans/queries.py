@@ -8,6 +8,7 @@ belongs to the input folder (see :class:`hexsignal.plans.signal_jobs.SignalJobs`
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from hexsignal.operators import cells as C
 from hexsignal.operators import coverage as V
 from hexsignal.operators import history as H
 from hexsignal.operators import model as M
+from hexsignal.operators import model_quality as MQ
 from hexsignal.operators import readings as R
 from hexsignal.operators import spatial as S
 from hexsignal.operators import unseen_areas as U
@@ -220,6 +222,13 @@ def coverage_pyramid(spark: SparkSession, folder: str) -> DataFrame:
     return A.coverage_pyramid(_jobs(spark, folder).cells())
 
 
+def anonymous_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage in areas that hold readings of at least five devices each, published as ``anonymous_coverage``."""
+    jobs = _jobs(spark, folder)
+    devices = with_cell_ids(R.reading_devices(jobs.raw()))
+    return jobs.publish("anonymous_coverage", A.anonymous_coverage(jobs.with_cells(), devices))
+
+
 # -- history ----------------------------------------------------------------------
 
 def cell_signal_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,6 +398,25 @@ def run_signal_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return _jobs(spark, folder).run_signal_jobs()
 
 
+def holdout_by_distance_band(spark: SparkSession, folder: str) -> DataFrame:
+    """The Champion's holdout error per 500 m of distance to the nearest tower."""
+    return MQ.error_by_distance(_jobs(spark, folder).score_holdout_cells())
+
+
+def model_aging(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
+    """Weekly error of a model fitted on what had been uploaded before ``cutoff`` (UTC)."""
+    known = SignalJobs(spark, folder, uploaded_before=f"{cutoff}T00:00:00Z").cells()
+    return MQ.model_aging(known, _jobs(spark, folder).with_cells(), cutoff)
+
+
+def prediction_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cell's prediction with a range that should hold its signal nine times in ten."""
+    jobs = _jobs(spark, folder)
+    _, model, _, _ = jobs.champion()
+    unseen = jobs.training_parts().where("part = 'validation'").select(C.CELL)
+    return MQ.prediction_ranges(jobs.cells(), jobs.cells().join(unseen, C.CELL, "left_semi"), model)
+
+
 def spatial_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Model error in areas left out of its fit, per fold of areas."""
     return U.spatial_validation(_jobs(spark, folder).cells())
