@@ -64,9 +64,9 @@ def assign_part(key: Column, fraction: float = VALIDATION_FRACTION, seed: int =
     return F.when(split_draw(key, f"{seed}:val") < fraction, "validation").otherwise("fit")
 
 
-def rollup_cells(enriched: DataFrame, cell: str = CELL) -> DataFrame:
-    """One row per cell: the 11 features, the label and the split."""
-    agg = (enriched.groupBy(cell).agg(
+def rollup(enriched: DataFrame, *keys: str) -> DataFrame:
+    """The 11 features and the label of each group of readings."""
+    return enriched.groupBy(*keys).agg(
         F.avg("latitude").alias("latitude"),
         F.avg("longitude").alias("longitude"),
         F.avg("distance_to_nearest_tower").alias("avg_distance_to_nearest_tower"),
@@ -79,8 +79,12 @@ def rollup_cells(enriched: DataFrame, cell: str = CELL) -> DataFrame:
         F.avg("wifi_rssi_filled").alias("avg_wifi_rssi"),
         F.count(F.lit(1)).alias("measurement_count"),
         F.avg("rsrp").alias(LABEL),
-    ))
-    return agg.select(cell, *FEATURES, LABEL, assign_split(F.col(cell)).alias("split"))
+    )
+
+
+def rollup_cells(enriched: DataFrame, cell: str = CELL) -> DataFrame:
+    """One row per cell: the 11 features, the label and the split."""
+    return rollup(enriched, cell).select(cell, *FEATURES, LABEL, assign_split(F.col(cell)).alias("split"))
 
 
 def dominant_cell_codes(enriched: DataFrame, cell: str = CELL) -> DataFrame:

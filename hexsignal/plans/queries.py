@@ -22,6 +22,7 @@ from hexsignal.operators import coverage as V
 from hexsignal.operators import history as H
 from hexsignal.operators import model as M
 from hexsignal.operators import model_quality as MQ
+from hexsignal.operators import outages as O
 from hexsignal.operators import readings as R
 from hexsignal.operators import spatial as S
 from hexsignal.operators import unseen_areas as U
@@ -417,6 +418,13 @@ def prediction_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return MQ.prediction_ranges(jobs.cells(), jobs.cells().join(unseen, C.CELL, "left_semi"), model)
 
 
+def tower_outage_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What the failure of each tower would do to the cells around it."""
+    jobs = _jobs(spark, folder)
+    _, model, _, _ = jobs.champion()
+    return O.tower_outage_impact(jobs.cells(), O.cells_without_towers(jobs.with_cells(), jobs.sites()), jobs.sites(), model)
+
+
 def spatial_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Model error in areas left out of its fit, per fold of areas."""
     return U.spatial_validation(_jobs(spark, folder).cells())
