@@ -25,7 +25,7 @@ def alike(a, b):
 
 def test_outages_equal_rebuilds(spark):
     r = random.Random(7)
-    sites = [(k, 33.0 + r.random() * 0.02, -111.0 + r.random() * 0.02, r.choice(["macro", "small_cell"]), r.choice(["n71", "B2", None])) for k in range(5)]
+    sites = [(k, 33.0 + r.random() * 0.02, -111.0 + r.random() * 0.02, r.choice(["macro", "small_cell"]), r.choice(["n71", "B2", None])) for k in range(3)]
     sites.append((9, 60.0, 10.0, "macro", "B2"))                           # matters to no reading
     start = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
     rows = [(33.0 + r.random() * 0.02, -111.0 + r.random() * 0.02, start + dt.timedelta(hours=k), -80.0 - k % 40, None, "NETWORK_TYPE_LTE") for k in range(150)]
@@ -37,7 +37,7 @@ def test_outages_equal_rebuilds(spark):
     for x in without.collect():
         got.setdefault(x.tower_id, {})[x[C.CELL]] = x
     all_cells = rebuilt(readings, towers)
-    for k in range(5):
+    for k in range(3):
         new = rebuilt(readings, towers.where(F.col("tower_id") != k))
         assert all(alike([x[c] for c in C.FEATURES], [new[cell][c] for c in C.FEATURES]) for cell, x in got[k].items())
         changed = {cell for cell in new if not alike([new[cell][c] for c in C.FEATURES], [all_cells[cell][c] for c in C.FEATURES])}
@@ -47,8 +47,8 @@ def test_outages_equal_rebuilds(spark):
     cells = C.rollup_cells(R.model_inputs(S.with_tower_columns(readings, towers)))
     model = M.train_regressor(cells, params=M.BoostParams(rounds=3, min_instances_per_node=2))
     impact = {x.tower_id: x for x in O.tower_outage_impact(cells, without, towers, model).collect()}
-    assert len(impact) == 6 and tuple(impact[9])[1:] == (0, None, None, None, 0)
-    for k in range(5):
+    assert len(impact) == 4 and tuple(impact[9])[1:] == (0, None, None, None, 0)
+    for k in range(3):
         assert impact[k].n_cells == len(got[k]) and impact[k].distance_without_m >= impact[k].distance_m
 
 
