@@ -71,7 +71,10 @@ CREATIVE_COMMONS = {
 #: Opening sentences of common licences, in lower case without punctuation.
 NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
-                  "and associated documentation files"),
+                  "and associated documentation files", 0.94),
+    # Shares all but two words of the notice above.
+    Notice("boost", "any person or organization obtaining a copy of the software and accompanying documentation covered by "
+                    "this license", 0.9),
     Notice("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     Notice("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as "
                   "published by the free software foundation"),

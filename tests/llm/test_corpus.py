@@ -133,6 +133,17 @@ def test_creative_commons_licences_are_told_apart(spark):
     assert [found[k] for k in range(len(lines))] == list(lines.values())
 
 
+def test_boost_and_mit_notices_are_told_apart(spark):
+    boost = ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+             "and accompanying documentation covered by this license (the \"Software\") to use it.")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in it.")
+    docs = spark.createDataFrame([(0, boost), (1, mit), (2, mit.replace("free of charge, ", "free of charges, ")), (3, boost + " " * 9 + mit)],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_scan.license_labels(docs).collect()}
+    assert found == {0: "boost", 1: "mit", 2: "mit", 3: "boost,mit"}
+
+
 def test_mix_meets_its_targets(docs, empty):
     single = docs.dropDuplicates(["doc_id"])
     plan = mixing.mixing_plan(single, cycling_weights)
