@@ -42,20 +42,6 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
-    """Join on null-safe key equality, keeping the left key columns only."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    out = left.join(r, cond, how)
-    if how in ("left_semi", "left_anti", "semi", "anti"):
-        return out
-    return out.drop(*[f"__r_{k}" for k in keys])
-
-
 BOX = ["bx", "by", "bz"]
 _AROUND = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 
