@@ -8,10 +8,12 @@
    a third of the table travels once per task. Different texts of one key form a chain.
 3. The index (bucket, key, place in the chain, digest, first document, copies) is written
    to files in the shared checkpoint folder, where each task owns a range of buckets.
-4. Documents look up their key in the index. Spark splits popular keys of that join.
+4. Documents find their bucket through the directory, and look up their key in that bucket.
+   Spark splits popular keys of that join.
 
-Only DataFrame functions run. The driver holds the directory: one number per slot,
-which is about the number of distinct texts divided by ``capacity``.
+Only DataFrame functions run. The driver holds the directory, one number per slot, and
+every task gets a copy. It has at most ``2 ** MAX_DEPTH`` slots (16 MB). Beyond ``capacity``
+times as many distinct texts, buckets grow instead of splitting, and results stay exact.
 
 Defined cases: null text counts as empty; of equal texts the document with the smallest
 id stays; rows that repeat a document id with equal text share one verdict.
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 
 from hexsignal.llm.shared import written
 
+#: The directory doubles at most so many times.
+MAX_DEPTH = 20
+
 
 def normalised(text: Column) -> Column:
     """Each run of ASCII white space as one space; null as empty text."""
@@ -65,23 +70,28 @@ def _directory(keyed: DataFrame, capacity: int) -> tuple[int, list[int]]:
             loads = {r.slot: r.n for r in keys.groupBy(slot_of(F.col("key"), depth).alias("slot"))
                      .agg(F.count(F.lit(1)).alias("n")).collect()}
             most = max(loads.values(), default=0)
-            if most <= capacity or depth >= 24:
+            if most <= capacity or depth >= MAX_DEPTH:
                 return depth, split_buckets(loads, depth, capacity)
-            depth += max(1, (most // capacity).bit_length())
+            depth = min(MAX_DEPTH, depth + max(1, (most // capacity).bit_length()))
     finally:
         keys.unpersist()
 
 
-def build_index(docs: DataFrame, capacity: int = 1_000_000, key_bits: int = 64) -> DataFrame:
+def in_buckets(keyed: DataFrame, capacity: int) -> DataFrame:
+    """``keyed`` with the bucket that the directory names for each key."""
+    depth, directory = _directory(keyed, capacity)
+    slots = keyed.sparkSession.createDataFrame(list(enumerate(directory)), "slot long, bucket long")
+    return keyed.join(F.broadcast(slots), slot_of(F.col("key"), depth) == F.col("slot")).drop("slot")
+
+
+def build_index(placed: DataFrame) -> DataFrame:
     """Write the index of distinct texts and return a reader over its files.
 
-    Columns: bucket, key, chain (place among texts of the same key), chained (whether the
-    key has several), text_sha256, keep_id, group_size.
+    ``placed`` has doc_id, text, key and bucket. Columns of the index: bucket, key, chain
+    (place among texts of the same key), chained (whether the key has several), text_sha256,
+    keep_id, group_size.
     """
-    keyed = _keyed(docs, key_bits)
-    depth, directory = _directory(keyed, capacity)
-    bucket = F.element_at(F.lit(directory), (slot_of(F.col("key"), depth) + 1).cast("int")).alias("bucket")
-    chains = (keyed.groupBy(bucket, "key", "text")
+    chains = (placed.groupBy("bucket", "key", "text")
               .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
               .select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
     same_key = Window.partitionBy("bucket", "key")
@@ -98,19 +108,21 @@ def _keyed(docs: DataFrame, key_bits: int = 64) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), key.alias("key"))
 
 
-def duplicate_groups(docs: DataFrame, capacity: int = 1_000_000, key_bits: int = 64) -> DataFrame:
+def duplicate_groups(docs: DataFrame, capacity: int = 10_000, key_bits: int = 64) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept and the digest of its text."""
-    index = build_index(docs, capacity, key_bits).select(
-        F.col("key").alias("index_key"), "chained", F.col("text_sha256").alias("index_sha256"), "keep_id", "group_size")
-    keyed = _keyed(docs, key_bits).select("doc_id", "key", F.sha2("text", 256).alias("text_sha256"))
+    placed = in_buckets(_keyed(docs, key_bits), capacity)
+    index = build_index(placed).select(
+        F.col("bucket").alias("index_bucket"), F.col("key").alias("index_key"), "chained",
+        F.col("text_sha256").alias("index_sha256"), "keep_id", "group_size")
+    wanted = placed.select("doc_id", "bucket", "key", F.sha2("text", 256).alias("text_sha256"))
     # Where a key has one text, all its documents were found equal byte by byte.
-    found = keyed.join(index, (F.col("key") == F.col("index_key"))
-                       & (~F.col("chained") | (F.col("text_sha256") == F.col("index_sha256"))))
+    found = wanted.join(index, (F.col("bucket") == F.col("index_bucket")) & (F.col("key") == F.col("index_key"))
+                        & (~F.col("chained") | (F.col("text_sha256") == F.col("index_sha256"))))
     return found.select("doc_id", "keep_id", "group_size",
                         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
-def without_duplicates(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
+def without_duplicates(docs: DataFrame, capacity: int = 10_000) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     dropped = written(duplicate_groups(docs, capacity).where(~F.col("kept")).select("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

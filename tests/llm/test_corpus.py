@@ -55,6 +55,15 @@ def test_exact_duplicates_and_forced_collisions(docs, empty):
     assert exact_dedup.duplicate_groups(empty).count() == 0
 
 
+def test_buckets_split_until_none_is_overfull(spark):
+    many = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 2000).alias("text"))
+    placed = exact_dedup.in_buckets(exact_dedup._keyed(many), capacity=100)
+    loads = [r.n for r in placed.groupBy("bucket").agg(F.count_distinct("key").alias("n")).collect()]
+    assert len(loads) >= 20 and sum(loads) == 2000 and max(loads) <= 100
+    found = exact_dedup.duplicate_groups(many, capacity=100)
+    assert found.count() == 3000 and found.where("keep_id <> doc_id % 2000 or kept <> (doc_id < 2000)").isEmpty()
+
+
 def test_near_duplicates_match_brute_force(docs, empty):
     def shingles(t):
         w = (t or "").split()
