@@ -19,6 +19,7 @@ weight, and empty ones, get nothing; rows that repeat a document id share its pa
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,11 +120,18 @@ def words_taken(docs: DataFrame, plan: DataFrame, seed: int = 42) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 42) -> DataFrame:
     """The mix itself, with the columns of ``docs``: documents repeated as planned; the last
-    repetition of the document at a source's cut ends after the words still missing."""
+    repetition of the document at a source's cut ends after the words still missing.
+
+    Each repetition is a pass of its own over ``docs``. So copies of a document lie in
+    different partitions, not side by side, and no text is shuffled to keep them apart.
+    """
     words = F.regexp_extract_all("row.text", F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
     last = F.when(F.col("part") == F.col("size"), F.col("row.text")).otherwise(
         F.array_join(F.slice(words, F.lit(1), F.greatest(F.lit(1), F.col("part").cast("int"))), ""))
-    times = F.concat(F.array_repeat(F.col("row.text"), F.col("whole").cast("int")),
-                     F.array_repeat(last, F.when(F.col("part") > 0, 1).otherwise(0)))
-    out = _planned(docs, plan, seed).select("row", F.explode(times).alias("taken_text"))
-    return out.select(*[F.col("taken_text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    planned = _planned(docs, plan, seed)
+    passes = []
+    for done in range((plan.agg(F.max("whole")).first()[0] or 0) + 1):
+        taken = planned.where((F.col("whole") > done) | ((F.col("whole") == done) & (F.col("part") > 0)))
+        text = F.when(F.col("whole") > done, F.col("row.text")).otherwise(last)
+        passes.append(taken.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
+    return reduce(DataFrame.union, passes)
