@@ -122,8 +122,9 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 42) -> DataFra
     """The mix itself, with the columns of ``docs``: documents repeated as planned; the last
     repetition of the document at a source's cut ends after the words still missing.
 
-    Each repetition is a pass of its own over ``docs``. So copies of a document lie in
-    different partitions, not side by side, and no text is shuffled to keep them apart.
+    Each repetition is a pass of its own over ``docs``. So copies of a document never lie side
+    by side, and where ``docs`` is read from files they lie in different partitions. No text
+    is shuffled for that.
     """
     words = F.regexp_extract_all("row.text", F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
     last = F.when(F.col("part") == F.col("size"), F.col("row.text")).otherwise(

@@ -162,12 +162,18 @@ def test_mix_meets_its_targets(docs, empty):
         assert abs(r.n - r.target) <= 1
     mixed = mixing.mixed_documents(single, plan)
     assert mixed.columns == single.columns
-    assert not mixed.groupBy("doc_id").count().where("count > 1").isEmpty()
-    assert mixed.groupBy(F.spark_partition_id(), "doc_id").count().where("count > 1").isEmpty()
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == taken.agg(F.sum("taken")).first()[0]
     assert mixing.words_taken(empty, mixing.mixing_plan(empty, cycling_weights)).count() == 0
 
 
+def test_repetitions_of_a_document_lie_apart(spark, docs, tmp_path):
+    docs.dropDuplicates(["doc_id"]).write.parquet(f"{tmp_path}/docs")
+    single = spark.read.parquet(f"{tmp_path}/docs")
+    mixed = mixing.mixed_documents(single, mixing.mixing_plan(single, cycling_weights))
+    assert not mixed.groupBy("doc_id").count().where("count > 1").isEmpty()
+    assert mixed.groupBy(F.spark_partition_id(), "doc_id").count().where("count > 1").isEmpty()
+
+
 def test_packing_is_an_exact_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
