@@ -86,6 +86,14 @@ def reading_devices(raw: DataFrame) -> DataFrame:
                        F.col("ED_DEVICE_ID").alias("device")).distinct()
 
 
+def device_readings(raw: DataFrame) -> DataFrame:
+    """One row per device, position and time that cleaning keeps, with the lowest of its signals."""
+    rsrp = parsed_rsrp(F.col(RAW_RSRP))
+    kept = raw.where(rsrp.isNotNull() & valid_position(F.col("LATITUDE"), F.col("LONGITUDE")))
+    return kept.groupBy(F.col("ED_DEVICE_ID").alias("device"), F.col("LATITUDE").alias("latitude"),
+                        F.col("LONGITUDE").alias("longitude"), F.col("ED_TIMESTAMP").alias("timestamp")).agg(F.min(rsrp).alias("rsrp"))
+
+
 def rejected_readings(raw: DataFrame) -> DataFrame:
     """Upload rows that cleaning drops, with the reason ('rsrp' first, then
     'position'), so bad uploads can be traced to their devices."""

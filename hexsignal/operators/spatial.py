@@ -69,6 +69,19 @@ def _around() -> Column:
     return F.explode(F.array(*[F.struct(*[(F.col(b) + F.lit(o)).alias(b) for b, o in zip(BOX, offset)]) for offset in _AROUND]))
 
 
+def pairs_in_range(points: DataFrame, key: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """(key, near): every ordered pair of points at most ``radius_m`` apart, each point with itself included.
+
+    A point meets those in its own box and the boxes next to it, so nothing is paired with all points.
+    """
+    edge = _chord(radius_m) * (1.0 + 1e-9)
+    placed = points.select(F.struct(F.col(key).alias("id"), "latitude", "longitude").alias("a"),
+                           *_boxes(F.col("latitude"), F.col("longitude"), edge))
+    around = placed.select(F.col("a").alias("b"), *BOX).select("b", _around().alias("box")).select("b", "box.*")
+    apart = haversine_m(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
+    return placed.join(around, BOX).where(apart <= radius_m).select(F.col("a.id").alias(key), F.col("b.id").alias("near"))
+
+
 def usable_sites(sites: DataFrame) -> DataFrame:
     ok = (F.col("tower_lat").isNotNull() & F.col("tower_lon").isNotNull()
           & ~F.isnan("tower_lat") & ~F.isnan("tower_lon"))

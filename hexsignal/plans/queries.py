@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from hexsignal.functions.hexgrid import cell_geojson, cell_id_to_hex, parse_cell_hex, with_cell_ids
 from hexsignal.operators import areas as A
+from hexsignal.operators import calibration as K
 from hexsignal.operators import cells as C
 from hexsignal.operators import coverage as V
 from hexsignal.operators import history as H
@@ -24,6 +25,7 @@ from hexsignal.operators import model as M
 from hexsignal.operators import model_quality as MQ
 from hexsignal.operators import outages as O
 from hexsignal.operators import readings as R
+from hexsignal.operators import site_planning as P
 from hexsignal.operators import spatial as S
 from hexsignal.operators import unseen_areas as U
 from hexsignal.plans.signal_jobs import SignalJobs
@@ -230,6 +232,20 @@ def anonymous_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish("anonymous_coverage", A.anonymous_coverage(jobs.with_cells(), devices))
 
 
+def plan_tower_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites for new towers, the most useful first, so that each weak cell gets one within 500 m."""
+    return P.plan_sites(_jobs(spark, folder).cells())
+
+
+def calibrated_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cell's mean signal as if all handsets read alike; publishes ``device_offsets``."""
+    jobs = _jobs(spark, folder)
+    sums = K.cell_device_sums(with_cell_ids(R.device_readings(jobs.raw()))).checkpoint()
+    offsets = K.device_offsets(sums)
+    jobs.publish("device_offsets", K.device_names(offsets))
+    return K.calibrated_coverage(sums, offsets)
+
+
 # -- history ----------------------------------------------------------------------
 
 def cell_signal_trend(spark: SparkSession, folder: str) -> DataFrame:
